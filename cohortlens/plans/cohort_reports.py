@@ -271,7 +271,11 @@ def technician_ranking(t: Tables, as_of, window_days, k: int = 10) -> DataFrame:
 
 # --- Worklist ----------------------------------------------------------------------------------
 
-WORKLIST_ORDER = [F.desc("ticket_count"), F.desc("activation_date"), F.asc("contract_id")]
+def worklist_order() -> list[Column]:
+    """Busiest first, then latest activation, then contract id."""
+    return [F.desc("ticket_count"), F.desc("activation_date"), F.asc("contract_id")]
+
+
 WORKLIST_COLUMNS = ["contract_id", "customer_id", "name", "mobile_phone", "phone",
                     "activation_date", "kind", "ticket_count", "first_contact_at",
                     "days_to_first"]
@@ -306,7 +310,7 @@ def contract_worklist_page(t: Tables, as_of, window_days, search=None, subject=N
                            only_contacted=False, min_tickets=0, page: int = 1) -> DataFrame:
     """One 25-row page of the worklist, busiest first (a bounded top-k, no full sort)."""
     wl = worklist(t, as_of, window_days, search, subject, only_contacted, min_tickets)
-    return paginate(wl, WORKLIST_ORDER, page, PAGE_SIZE)
+    return paginate(wl, worklist_order(), page, PAGE_SIZE)
 
 
 def worklist_count(t: Tables, as_of, window_days, search=None, subject=None,
@@ -322,7 +326,7 @@ def worklist_export_rows(t: Tables, as_of, window_days, search=None, subject=Non
                          only_contacted=False, min_tickets=0) -> DataFrame:
     """The whole filtered worklist as the nine display columns of the spreadsheet export."""
     wl = worklist(t, as_of, window_days, search, subject, only_contacted, min_tickets)
-    return wl.orderBy(*WORKLIST_ORDER).select(
+    return wl.orderBy(*worklist_order()).select(
         "contract_id", "customer_id", "name",
         preferred_phone("mobile_phone", "phone").alias("phone"),
         F.date_format("activation_date", "yyyy-MM-dd").alias("activation_date"),
@@ -338,7 +342,7 @@ def worklist_export_records(t: Tables, as_of, window_days, search=None, subject=
                             only_contacted=False, min_tickets=0) -> DataFrame:
     """The whole filtered worklist as JSON-ready records: dates as text, NULLs kept."""
     wl = worklist(t, as_of, window_days, search, subject, only_contacted, min_tickets)
-    return wl.orderBy(*WORKLIST_ORDER).select(
+    return wl.orderBy(*worklist_order()).select(
         "contract_id", "customer_id", "name", "mobile_phone", "phone",
         F.date_format("activation_date", "yyyy-MM-dd").alias("activation_date"),
         "kind", "ticket_count",
