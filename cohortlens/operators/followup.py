@@ -54,13 +54,17 @@ def followup_pairs(cohort: DataFrame, tickets: DataFrame, period: Period | None
         F.explode(F.sequence(F.floor(_epoch_day(a) / bin_days),
                              F.floor((_epoch_day(a) + (followup_days - 1)) / bin_days))))
 
-    t = tickets.withColumn("_created_date", F.to_date("created_at"))
+    t = tickets
     if period is not None:
-        hi = period.end + dt.timedelta(days=followup_days - 1)
-        cond = F.col("_created_date") <= F.lit(hi)
+        # Bounds on the raw timestamp, so a scan of a merged ticket state (clustered by
+        # creation time) skips row groups outside the dates the cohort can reach.
+        hi = period.end + dt.timedelta(days=followup_days)
+        cond = F.col("created_at") < F.lit(hi.isoformat()).cast("timestamp_ntz")
         if period.start is not None:
-            cond = cond & (F.col("_created_date") >= F.lit(period.start))
+            cond = cond & (F.col("created_at")
+                           >= F.lit(period.start.isoformat()).cast("timestamp_ntz"))
         t = t.where(cond)
+    t = t.withColumn("_created_date", F.to_date("created_at"))
     t = t.withColumn("_bin", F.floor(_epoch_day(F.col("_created_date")) / bin_days))
 
     band = ((F.col("_created_date") >= a)

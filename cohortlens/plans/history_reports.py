@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions import fold, iso_year_week, month_start
+from cohortlens.functions import days_between, fold, iso_year_week, month_start
 from cohortlens.model import (
     Period,
     Tables,
@@ -15,7 +15,12 @@ from cohortlens.model import (
     matured_history,
     normalize_window,
 )
-from cohortlens.plans.cohort_reports import kpi_from_rollup, resolved_pairs, weekly_rollup
+from cohortlens.plans.cohort_reports import (
+    KPI_COLUMNS,
+    kpi_figures,
+    resolved_pairs,
+    weekly_rollup,
+)
 from cohortlens.plans.common import cohort_frames, eligible
 
 # Rank error allowed for approximate quantiles (1 / accuracy of the total count).
@@ -106,33 +111,74 @@ def approx_weekly_contacted_customers(t: Tables) -> DataFrame:
 def kpi_history_backfill(spark: SparkSession, t: Tables, start, end, window_days) -> DataFrame:
     """Headline figures for every reporting day from ``start`` to ``end`` (inclusive).
 
-    Instead of one job per day, each contract is joined with tickets once and then repeated for
-    the reporting days whose current (W + 1 days) or previous (W days) window holds its
-    activation date, at most 2W + 1 days. One grouped aggregation then yields every day; days
-    without activations come from a calendar of the range and get zeros and NULL changes.
+    Contracts are joined with tickets once for the whole span. Additive figures (contracts,
+    kinds, pairs, delays) are summed per activation day and turned into per-reporting-day
+    totals with rolling sums over a calendar of the span (one row per day). The distinct count
+    of contacted customers is not additive: each customer's contacted activation days are
+    turned into non-overlapping coverage intervals (a day is covered by the customer's latest
+    contacted activation at most W days before it), and +1/-1 events at the interval ends give
+    the count of covered customers per day by a running sum. The work grows with the number of
+    contracts plus the number of days, never with their product; the per-customer ordering
+    holds at most one row per calendar day for any customer, however busy.
     """
     s, e, w = as_date(start), as_date(end), normalize_window(window_days)
-    span = Period(s - dt.timedelta(days=2 * w), e)
-    rollup = cohort_frames(t, span).rollup
+    first = s - dt.timedelta(days=2 * w)
+    rollup = cohort_frames(t, Period(first, e)).rollup
+    groups = (rollup.groupBy("customer_id", "activation_date")
+              .agg(F.count("*").alias("contracts"),
+                   F.count_if(F.col("kind") == "I").alias("installs"),
+                   F.count_if(F.col("kind") == "M").alias("moves"),
+                   F.sum("ticket_count").alias("pairs"),
+                   F.min("first_contact_at").alias("first_contact_at"))
+              .withColumn("delay", days_between("activation_date", "first_contact_at")))
+    per_day = groups.groupBy(F.col("activation_date").alias("day")).agg(
+        F.sum("contracts").alias("contracts"), F.sum("installs").alias("installs"),
+        F.sum("moves").alias("moves"), F.sum("pairs").alias("pairs"),
+        F.sum("delay").alias("delay_sum"), F.count("delay").alias("delay_n"))
+
     a = F.col("activation_date")
-    days = F.sequence(F.greatest(a, F.lit(s)),
-                      F.least(F.date_add(a, 2 * w), F.lit(e)))
-    tagged = (rollup.withColumn("as_of", F.explode(days))
-              .withColumn("is_current", F.col("as_of") <= F.date_add(a, w)))
-    figures = kpi_from_rollup(tagged, w, keys=["as_of"])
-    calendar = spark.range(1).select(
-        F.explode(F.sequence(F.lit(s), F.lit(e))).alias("as_of"))
-    out = calendar.join(figures, "as_of", "left")
-    zero = F.lit(0).cast("long")
-    return out.select(
-        "as_of",
-        F.lit(w).cast("long").alias("window_days"),
-        *[F.coalesce(F.col(c), zero).alias(c) for c in
-          ("activations", "installs", "moves", "contacted", "uncontacted")],
-        F.coalesce("contact_pct", F.lit(0.0)).alias("contact_pct"),
-        F.coalesce("ticket_count", zero).alias("ticket_count"),
-        F.coalesce("avg_days_to_first", F.lit(0.0)).alias("avg_days_to_first"),
-        "delta_activations_pct", "delta_contact_pp", "delta_tickets_pct",
-        F.coalesce("prev_activations", zero).alias("prev_activations"),
-        F.coalesce("prev_contact_pct", F.lit(0.0)).alias("prev_contact_pct"),
-    ).orderBy("as_of")
+    nxt = F.lead(a).over(Window.partitionBy("customer_id").orderBy(a))
+    contacted = (groups.where(F.col("pairs") > 0).select("customer_id", "activation_date")
+                 .withColumn("next", nxt))
+    far = F.lit(dt.date(9999, 12, 31))
+    cur_end = F.least(F.date_add(a, w), F.coalesce(F.date_sub("next", 1), far))
+    prev_end = F.least(F.date_add(a, 2 * w), F.coalesce(F.date_add("next", w), far))
+    events = contacted.select(F.explode(F.array(
+        F.struct(a.alias("day"), F.lit(1).alias("cur"), F.lit(0).alias("prev")),
+        F.struct(F.date_add(cur_end, 1).alias("day"), F.lit(-1).alias("cur"),
+                 F.lit(0).alias("prev")),
+        F.struct(F.date_add(a, w + 1).alias("day"), F.lit(0).alias("cur"),
+                 F.lit(1).alias("prev")),
+        F.struct(F.date_add(prev_end, 1).alias("day"), F.lit(0).alias("cur"),
+                 F.lit(-1).alias("prev")),
+    )).alias("ev")).select("ev.*")
+    # An empty previous piece (next day right after) yields a +1 and -1 on the same day.
+    deltas = (events.where(F.col("day") <= F.lit(e))
+              .groupBy("day").agg(F.sum("cur").alias("d_cur"), F.sum("prev").alias("d_prev")))
+
+    # The calendar spans the reporting days plus the 2W days before them: a bounded,
+    # parameter-sized series, so ordering it in one partition is cheap.
+    calendar = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(e))).alias("day"))
+    daily = (calendar.join(per_day, "day", "left").join(deltas, "day", "left").fillna(0))
+    order = Window.orderBy("day")
+
+    def roll(c: str, lo: int, hi: int):
+        return F.coalesce(F.sum(c).over(order.rowsBetween(lo, hi)), F.lit(0)).cast("long")
+
+    totals = daily.select(
+        F.col("day").alias("as_of"),
+        roll("contracts", -w, 0).alias("activations"),
+        roll("installs", -w, 0).alias("installs"),
+        roll("moves", -w, 0).alias("moves"),
+        roll("d_cur", Window.unboundedPreceding, 0).alias("contacted"),
+        roll("pairs", -w, 0).alias("ticket_count"),
+        roll("delay_sum", -w, 0).alias("delay_sum"),
+        roll("delay_n", -w, 0).alias("delay_n"),
+        roll("contracts", -2 * w, -w - 1).alias("prev_activations"),
+        roll("d_prev", Window.unboundedPreceding, 0).alias("prev_contacted"),
+        roll("pairs", -2 * w, -w - 1).alias("prev_tickets"),
+    ).where(F.col("as_of") >= F.lit(s))
+    return (kpi_figures(totals, w, ["as_of"])
+            .select("as_of", "window_days",
+                    *[c for c in KPI_COLUMNS if c != "window_days"])
+            .orderBy("as_of"))

@@ -72,8 +72,9 @@ def ticket_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline figures, also published as one JSON object with NULL fields kept."""
     df = cohort.kpi_summary(tables(spark, source_dir), *params(spark))
-    write_json(df, f"{lake_root(spark, source_dir)}/reports/kpi_summary", single_file=True)
-    return df
+    path = f"{lake_root(spark, source_dir)}/reports/kpi_summary"
+    write_json(df, path, single_file=True)
+    return spark.read.schema(df.schema).json(path)
 
 
 # --- Full-history fact table -------------------------------------------------------------------

@@ -207,3 +207,16 @@ def test_version_audit_on_made_up_versions(spark):
     r = got[0]
     assert (r.ticket_id, r.rows, r.versions, r.current_status, r.statuses) == \
         (1, 3, 2, "F", ["F", "T"])
+
+
+def test_backfill_equals_day_by_day_reports(spark, small):
+    from cohortlens.plans.cohort_reports import kpi_summary
+    start, end = as_date("2025-09-20"), as_date("2025-10-20")
+    got = {r.as_of: r.asDict() for r in history_reports.kpi_history_backfill(
+        spark, small, start, end, 30).collect()}
+    assert len(got) == 31
+    for day in [start, as_date("2025-10-01"), as_date("2025-10-07"), end]:
+        want = kpi_summary(small, day, 30).first().asDict()
+        have = dict(got[day])
+        del have["as_of"]
+        assert have == want, day
