@@ -275,12 +275,16 @@ def ticket_quarantine(spark, source_dir) -> DataFrame:
 # --- Exports -----------------------------------------------------------------------------------
 
 def worklist_export_csv(spark, source_dir) -> DataFrame:
-    """The unfiltered worklist written as one spreadsheet CSV file; returns its rows."""
+    """The unfiltered worklist written as spreadsheet CSV; returns its rows.
+
+    The rows are range-partitioned in worklist order and every part file is a complete CSV
+    (mark, header, rows), so the export is written in parallel and read back in part order.
+    """
     from cohortlens.sources.writers import write_csv
 
     rows = cohort.worklist_export_rows(tables(spark, source_dir), *params(spark))
     write_csv(rows, f"{lake_root(spark, source_dir)}/exports/worklist_csv",
-              headers=EXPORT_HEADERS, single_file=True)
+              headers=EXPORT_HEADERS)
     return rows
 
 

@@ -224,8 +224,9 @@ def daily_refresh(spark: SparkSession, t: Tables, root: str, as_of: dt.date, win
         out = step()
         path = f"{run}/{name}"
         if name == "worklist_export_csv":
-            write_csv(out, path, headers=EXPORT_HEADERS, single_file=True)
-            rows = spark.read.option("header", "true").option("sep", ";").csv(path).count()
+            write_csv(out, path, headers=EXPORT_HEADERS)
+            rows = (spark.read.option("header", "true").option("sep", ";").option("multiLine", "true")
+                    .csv(path).count())
         elif name == "worklist_export_json":
             write_json(out, path)
             rows = spark.read.json(path).count()
