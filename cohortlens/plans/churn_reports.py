@@ -26,7 +26,9 @@ from cohortlens.operators.cohorts import (
     cohort_contracts,
     internal_activation_orders,
 )
+from cohortlens.operators.followup import first_pairs
 from cohortlens.operators.installers import latest_installer
+from cohortlens.plans.cohort_reports import channel_label
 from cohortlens.plans.common import cohort_frames, folded_neighborhood
 
 
@@ -142,3 +144,28 @@ def churn_survival_by_contact(t: Tables, as_of, horizon_days: int = CHURN_LOOKBA
             .select("contacted", F.col("day").cast("long").alias("day"), "at_risk",
                     F.col("events").cast("long").alias("events"), "survival")
             .orderBy("contacted", "day"))
+
+
+def churn_by_first_contact_channel(t: Tables, as_of) -> DataFrame:
+    """Past-year churn of contacted contracts by the channel of their first follow-up ticket.
+
+    The first pair is the earliest ticket (then the smallest ticket id); its channel text is
+    grouped by fold with unknown channels as 'Não informado'. Shows whether cancellations follow
+    contacts that start through some channels more than others.
+    """
+    period = churn_period(as_date(as_of))
+    cohort = churn_cohort(t.contracts, t.customers, t.work_orders, period)
+    frames = cohort_frames(t, period, cohort=cohort)
+    firsts = first_pairs(frames.pairs.select("contract_id", "created_at", "ticket_id",
+                                             "channel_id"))
+    flagged = (firsts.join(cohort.select("contract_id", "activation_date", "cancel_date"),
+                           "contract_id")
+               .withColumn("churned", churned()))
+    per_id = flagged.groupBy("channel_id").agg(F.count("*").alias("n"),
+                                               F.count_if("churned").alias("c"))
+    out = (channel_label(per_id, t.channels).groupBy(fold("channel").alias("_key"))
+           .agg(F.min("channel").alias("channel"), F.sum("n").cast("long").alias("contracts"),
+                F.sum("c").cast("long").alias("churned"))
+           .drop("_key"))
+    return _rates(out, "contracts", "churned", "churn_pct").orderBy(F.desc("contracts"),
+                                                                    "channel")

@@ -206,6 +206,10 @@ def churn_exclusion_audit(spark, source_dir) -> DataFrame:
     return churn.churn_exclusion_audit(tables(spark, source_dir), params(spark)[0])
 
 
+def churn_by_first_contact_channel(spark, source_dir) -> DataFrame:
+    return churn.churn_by_first_contact_channel(tables(spark, source_dir), params(spark)[0])
+
+
 def churn_survival_by_contact(spark, source_dir) -> DataFrame:
     return churn.churn_survival_by_contact(tables(spark, source_dir), params(spark)[0])
 

@@ -351,6 +351,19 @@ SELECT b.contract_id, b.customer_id, b.activation_date, CAST(o.orders AS BIGINT)
 FROM base_contracts b JOIN o ON o.customer_id = b.customer_id AND o.d = b.activation_date
 WHERE b.activation_date BETWEEN DATE '{churn_lo}' AND DATE '{churn_hi}'"""
 
+CHURN_BY_FIRST_CONTACT_CHANNEL_SQL = f""", f AS (
+  SELECT * FROM (SELECT p.*, row_number() OVER (PARTITION BY p.contract_id
+                                                ORDER BY p.created_at, p.ticket_id) AS rn
+                 FROM all_pairs p JOIN churn_cohort c ON c.contract_id = p.contract_id)
+  WHERE rn = 1),
+l AS (SELECT {_CHANNEL_TEXT} AS channel, k.churned FROM f
+      JOIN churn_cohort k ON k.contract_id = f.contract_id
+      LEFT JOIN chan c ON c.channel_id = f.channel_id)
+SELECT min(channel) AS channel, CAST(count(*) AS BIGINT) AS contracts,
+  CAST(count(*) FILTER (WHERE churned) AS BIGINT) AS churned,
+  {_rate('count(*) FILTER (WHERE churned)', 'count(*)')} AS churn_pct
+FROM l GROUP BY {_fold('channel')} ORDER BY contracts DESC, channel"""
+
 CONTACT_RATE_BY_NEIGHBORHOOD_SQL = f""", l AS (SELECT *, {_NEIGHBORHOOD_LABEL} AS label FROM rollup)
 SELECT min(label) AS neighborhood, CAST(count(*) AS BIGINT) AS contracts,
   CAST(count(*) FILTER (WHERE contacted) AS BIGINT) AS contacted,
@@ -528,6 +541,7 @@ REFERENCE_QUERIES = {
     "churn_by_neighborhood": CHURN_BY_NEIGHBORHOOD_SQL,
     "churn_by_installer": CHURN_BY_INSTALLER_SQL,
     "churn_exclusion_audit": CHURN_EXCLUSION_AUDIT_SQL,
+    "churn_by_first_contact_channel": CHURN_BY_FIRST_CONTACT_CHANNEL_SQL,
     "contact_rate_by_neighborhood": CONTACT_RATE_BY_NEIGHBORHOOD_SQL,
     "contact_rate_by_kind": CONTACT_RATE_BY_KIND_SQL,
     "installer_scorecard": INSTALLER_SCORECARD_SQL,
