@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import curve_sharding, source_mixing, token_counts
+from cohortlens.llm import curve_sharding, shingle_join, source_mixing, token_counts
 
 CONTEXT_TOKENS = 512
 
@@ -44,3 +44,8 @@ def shard_table(docs: DataFrame) -> DataFrame:
     placed = curve_sharding.hilbert_shards(docs)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          "slot", F.lit(None).cast("int").alias("grown_shard"), "curve")
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return shingle_join.near_duplicate_groups(_table(spark, source_dir, "documents"))

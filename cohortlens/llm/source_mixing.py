@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm.stored import stored
 
 BLOCK = 4096
+LANDING = 12
 _SURE = 1e-9
 
 
@@ -88,25 +89,34 @@ def cube_flight(chance: np.ndarray, size: np.ndarray, draw: np.random.Generator)
 
 
 def landing(p: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Settle the last few probabilities by the choice that comes closest to the expected words."""
+    """Settle the last few probabilities by the choice that comes closest to the expected words,
+    then to the expected number of documents."""
     open_ = np.flatnonzero((p > _SURE) & (p < 1 - _SURE))
-    goal = float((p[open_] * size[open_]).sum())
-    best = min(itertools.product((0.0, 1.0), repeat=len(open_)),
-               key=lambda pick: (abs(float(np.dot(pick, size[open_])) - goal), pick))
+    picks = np.array(list(itertools.product((0.0, 1.0), repeat=len(open_))))
+    words = np.abs(picks @ size[open_] - p[open_] @ size[open_])
+    documents = np.abs(picks.sum(1) - p[open_].sum())
     p = p.copy()
-    p[open_] = best
+    p[open_] = picks[np.lexsort((documents, np.round(words)))[0]]
     return np.round(p)
 
 
+def _last_flight(p: np.ndarray, size: np.ndarray, draw: np.random.Generator) -> np.ndarray:
+    """Fly all but a few documents of graded sizes, which leave the landing enough choice."""
+    kept = np.unique(np.geomspace(1, len(p), LANDING).astype(int)) - 1
+    flying = np.setdiff1d(np.arange(len(p)), kept)
+    p = p.copy()
+    p[flying] = cube_flight(p[flying], size[flying], draw)
+    return landing(p, size)
+
+
 def _flight(seed: list[int], last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """The flight of one block, in an order and with draws that depend only on its documents."""
     def fly(part: pd.DataFrame) -> pd.DataFrame:
-        # Long documents first, so that those left unsettled are short.
         part = part.sort_values(["size", "doc_id"], ascending=False).drop(columns="_block")
         size = part["size"].to_numpy(np.float64)
         salt = int(part["doc_id"].fillna(-1).astype("int64").sum()) & 0xFFFFFFFF
-        p = cube_flight(part["chance"].to_numpy(), size, np.random.default_rng([*seed, salt]))
-        part["chance"] = landing(p, size) if last else p
+        settle = _last_flight if last else cube_flight
+        part["chance"] = settle(part["chance"].to_numpy(), size, np.random.default_rng([*seed, salt]))
         return part
 
     return fly
