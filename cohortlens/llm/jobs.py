@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import curve_sharding, shingle_join, source_mixing, token_counts
+from cohortlens.llm import curve_sharding, repeated_passages, shingle_join, source_mixing, token_counts
 
 CONTEXT_TOKENS = 512
 
@@ -49,3 +49,9 @@ def shard_table(docs: DataFrame) -> DataFrame:
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return shingle_join.near_duplicate_groups(_table(spark, source_dir, "documents"))
+
+
+def repeated_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    left = repeated_passages.without_repeats(_table(spark, source_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
