@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import curve_sharding, repeated_passages, shingle_join, source_mixing, token_counts
+from cohortlens.llm import curve_sharding, language_id, repeated_passages, shingle_join, source_mixing, token_counts
 
 CONTEXT_TOKENS = 512
 
@@ -55,3 +55,16 @@ def repeated_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur more than once."""
     left = repeated_passages.without_repeats(_table(spark, source_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _held_out(doc_id: str = "doc_id") -> Column:
+    """Every fourth document, by a checksum of its id, is kept from training."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted language of every document; held-out documents took no part in the training."""
+    docs = _table(spark, source_dir, "documents")
+    model = language_id.fit(docs.where(~_held_out()).select("doc_id", "text", "lang"))
+    found = language_id.with_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
