@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import curve_sharding, language_id, repeated_passages, shingle_join, source_mixing, token_counts
+from cohortlens.llm import curve_sharding, decontamination, language_id, repeated_passages, shingle_join, source_mixing, token_counts
 
 CONTEXT_TOKENS = 512
 
@@ -68,3 +68,9 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     model = language_id.fit(docs.where(~_held_out()).select("doc_id", "text", "lang"))
     found = language_id.with_language(docs.select("doc_id", "text"), model)
     return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every benchmark item that a document contains, with how much of it is there."""
+    return decontamination.contaminated_passages(
+        _table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
