@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import curve_sharding, decontamination, language_id, repeated_passages, shingle_join, source_mixing, token_counts
+from cohortlens.llm import curve_sharding, decontamination, language_id, personal_data, repeated_passages, shingle_join, source_mixing, token_counts
 
 CONTEXT_TOKENS = 512
 
@@ -74,3 +74,13 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every benchmark item that a document contains, with how much of it is there."""
     return decontamination.contaminated_passages(
         _table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document holds personal data, and how much of each strict kind."""
+    found = personal_data.personal_spans(_table(spark, source_dir, "documents"))
+    of_kind = lambda k: F.filter("base", lambda span: span["kind"] == k)
+    counts = [F.size(of_kind(k)).cast("long").alias(f"n_{kind}")
+              for k, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(F.col("base_text").cast("binary"), 256).alias("base_sha256"),
+                        F.col("spans_text").alias("spans"))
