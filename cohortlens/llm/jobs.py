@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import curve_sharding, decontamination, language_id, personal_data, repeated_passages, shingle_join, source_mixing, token_counts
+from cohortlens.llm import curve_sharding, decontamination, language_id, personal_data, repeated_passages, shingle_join, source_mixing, token_counts, vector_search
 
 CONTEXT_TOKENS = 512
 
@@ -84,3 +84,8 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
               for k, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(F.col("base_text").cast("binary"), 256).alias("base_sha256"),
                         F.col("spans_text").alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector among all others."""
+    return vector_search.top_inner_products(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0)
