@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import curve_sharding, decontamination, language_id, personal_data, repeated_passages, shingle_join, source_mixing, token_counts, vector_search
+from cohortlens.llm import chat_roles, curve_sharding, decontamination, language_id, personal_data, repeated_passages, shingle_join, source_mixing, token_counts, vector_search
 
 CONTEXT_TOKENS = 512
 
@@ -89,3 +89,8 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 best matches of every twentieth vector among all others."""
     return vector_search.top_inner_products(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def chat_turns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every recorded turn with its repaired role and its piece of the chat template."""
+    return chat_roles.repaired_turns(_table(spark, source_dir, "conversations"))
