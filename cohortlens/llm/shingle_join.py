@@ -39,6 +39,7 @@ COMMON_SHARE = 1 / 500
 SHINGLES_A_BLOCK = 8_000_000
 LEAST_BLOCKS = 16
 SMALL_COLUMN = 48
+CLEAR = 0.6
 
 
 def shingle_sets(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -177,12 +178,13 @@ class _Sketches:
                 row[nodes] = np.arange(len(nodes)) + (0 if before is None else len(before))
                 self.table[level] = rows if before is None else np.concatenate([before, rows])
 
-    def compare(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each pair can be a link, and whether it clearly seems to be one."""
+    def compare(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Whether each pair can be a link, whether it clearly seems to be one, and how far apart it
+        seems, as a share of what a link allows."""
         both = self.size[a] + self.size[b]
         small, large = np.minimum(self.size[a], self.size[b]), np.maximum(self.size[a], self.size[b])
-        may, clear = small * 100 >= large * PERCENT, np.zeros(len(a), bool)
-        level = np.minimum(self.bits[a], self.bits[b])
+        may = small * 100 >= large * PERCENT
+        level, part = np.minimum(self.bits[a], self.bits[b]), np.full(len(a), np.inf)
         for bits in np.unique(level[may]).tolist():
             for pairs in np.array_split(at := np.flatnonzero(may & (level == bits)), 1 + len(at) * bits // 2**28):
                 row, table = self.row[bits], self.table[bits]
@@ -191,13 +193,16 @@ class _Sketches:
                 most = both[pairs] * (100 - PERCENT) / (100 + PERCENT)
                 may[pairs] = apart <= most
                 share = np.minimum(2 * apart / bits, 0.999)
-                clear[pairs] = -bits / 2 * np.log1p(-share) <= 0.6 * most
-        return may, clear & may
+                part[pairs] = -bits / 2 * np.log1p(-share) / most
+        return may, may & (part <= CLEAR), part
 
 
 def _block_pairs(shingle: np.ndarray, node: np.ndarray, sketches: _Sketches, forest: bool
-                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of nodes that share a column and can be links: (a, b, clear)."""
+                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of nodes that share a column and can be links: (a, b, clear, leading).
+
+    Leading pairs are enough to connect everything that the unclear pairs could connect.
+    """
     parent = list(range(len(sketches.size)))
 
     def find(x: int) -> int:
@@ -221,8 +226,8 @@ def _block_pairs(shingle: np.ndarray, node: np.ndarray, sketches: _Sketches, for
             found.append(np.unique(members[:, i].ravel() << 32 | members[:, j].ravel()))
     pairs = np.unique(np.concatenate(found))
     a, b = pairs >> 32, pairs & 0xFFFFFFFF
-    may, clear = sketches.compare(a, b)
-    open_a, open_b = [a[may & ~clear]], [b[may & ~clear]]
+    may, clear, part = sketches.compare(a, b)
+    open_a, open_b, open_part = [a[may & ~clear]], [b[may & ~clear]], [part[may & ~clear]]
     sure: list[tuple[int, int]] = []
     for x, y in zip(a[clear].tolist(), b[clear].tolist()):
         if (rx := find(x)) != (ry := find(y)):
@@ -237,7 +242,8 @@ def _block_pairs(shingle: np.ndarray, node: np.ndarray, sketches: _Sketches, for
             others = np.flatnonzero(label[i + 1:] != label[i]) + i + 1 if forest else np.arange(i + 1, w)
             if not len(others):
                 continue
-            may, clear = sketches.compare(np.full(len(others), members[i]), members[others])
+            may, clear, part = sketches.compare(np.full(len(others), members[i]), members[others])
+            open_part.append(part[may & ~clear])
             open_b.append(members[others[may & ~clear]])
             open_a.append(np.full(len(open_b[-1]), members[i]))
             for other in others[clear].tolist():
@@ -245,15 +251,21 @@ def _block_pairs(shingle: np.ndarray, node: np.ndarray, sketches: _Sketches, for
                     sure.append((int(members[i]), int(members[other])))
                     parent[find(int(label[other]))] = find(int(label[i]))
                     label[label == label[other]] = label[i]
-    a, b = np.concatenate(open_a), np.concatenate(open_b)
+    a, b, part = np.concatenate(open_a), np.concatenate(open_b), np.concatenate(open_part)
     if forest and len(a):
         root = np.array([find(x) for x in range(len(parent))])
         apart = root[a] != root[b]
-        a, b = a[apart], b[apart]
-    pairs = np.unique(np.minimum(a, b) << 32 | np.maximum(a, b))
+        a, b, part = a[apart], b[apart], part[apart]
+    pairs, first = np.unique(np.minimum(a, b) << 32 | np.maximum(a, b), return_index=True)
+    a, b = pairs >> 32, pairs & 0xFFFFFFFF
+    leading = np.zeros(len(pairs) + len(sure), bool)
+    for k in np.argsort(part[first], kind="stable").tolist():  # closest first
+        if (x := find(int(a[k]))) != (y := find(int(b[k]))):
+            parent[max(x, y)] = min(x, y)
+            leading[k] = True
     sure_a, sure_b = (np.array([p[k] for p in sure], np.int64) for k in (0, 1))
-    return (np.concatenate([pairs >> 32, sure_a]), np.concatenate([pairs & 0xFFFFFFFF, sure_b]),
-            np.arange(len(pairs) + len(sure)) >= len(pairs))
+    return (np.concatenate([a, sure_a]), np.concatenate([b, sure_b]),
+            np.arange(len(leading)) >= len(pairs), leading)
 
 
 def _multiply(forest: bool):
@@ -266,20 +278,25 @@ def _multiply(forest: bool):
         raw = np.concatenate(read("sketches", np.uint8))
         begin = np.concatenate([[0], np.cumsum(_sketch_bits(size) // 8)])[:-1]
         distinct, first, back = np.unique(np.concatenate(signatures), return_index=True, return_inverse=True)
-        a, b, clear = _block_pairs(np.concatenate(read("shingles", np.uint64)), back[owner],
+        a, b, clear, leading = _block_pairs(np.concatenate(read("shingles", np.uint64)), back[owner],
                                    _Sketches(raw, begin[first], size[first]), forest)
         name = distinct.view(np.int64)
-        return pa.table({"a": np.minimum(name[a], name[b]), "b": np.maximum(name[a], name[b]), "clear": clear})
+        return pa.table({"a": np.minimum(name[a], name[b]), "b": np.maximum(name[a], name[b]),
+                         "clear": clear, "leading": leading})
 
     return run
 
 
-def _checked_pairs(docs: DataFrame, sets: DataFrame, common: np.ndarray, blocks: int,
-                   forest: bool) -> DataFrame:
-    """Candidate pairs of set signatures with ``linked``: their exact similarity is high enough."""
-    packed = _leading_columns(docs, common, blocks)
-    pairs = packed.groupBy("block").applyInArrow(_multiply(forest), "a long, b long, clear boolean")
-    pairs = stored(pairs.groupBy("a", "b").agg(F.max("clear").alias("clear")), "candidate-pairs")
+def _candidate_pairs(docs: DataFrame, common: np.ndarray, blocks: int, forest: bool) -> DataFrame:
+    """Pairs of set signatures that can be links."""
+    pairs = _leading_columns(docs, common, blocks).groupBy("block").applyInArrow(
+        _multiply(forest), "a long, b long, clear boolean, leading boolean")
+    return stored(pairs.groupBy("a", "b").agg(F.max("clear").alias("clear"), F.max("leading").alias("leading")),
+                  "candidate-pairs")
+
+
+def _checked(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` with ``linked``: the exact similarity of the whole sets is high enough."""
     wanted = pairs.select(F.col("a").alias("signature")).union(pairs.select("b")).distinct()
     one = sets.join(wanted, "signature").groupBy("signature").agg(F.min("doc_id").alias("doc_id"))
     texts = docs.join(one, "doc_id", "left_semi").select("text")
@@ -336,8 +353,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def _grouped(docs: DataFrame, sets: DataFrame, common: np.ndarray, blocks: int) -> DataFrame:
-    checked = _checked_pairs(docs, sets, common, blocks, forest=True)
+    pairs = _candidate_pairs(docs, common, blocks, forest=True)
+    checked = _checked(pairs.where("clear or leading"), docs, sets)
     links = checked.where("linked").select("a", "b")
+    # Of the other pairs only those matter whose ends are not connected yet.
+    group = components(links)
+    side = lambda end: group.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
+    rest = (pairs.where("not clear and not leading").join(side("a"), "a", "left").join(side("b"), "b", "left")
+            .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select(*pairs.columns))
+    links = links.union(_checked(rest, docs, sets).where("linked").select("a", "b"))
     wrong = checked.where("clear and not linked")
     if wrong.limit(1).count():
         # A forest with a broken branch may hide links: look at all pairs of the groups it touches.
@@ -345,7 +369,7 @@ def _grouped(docs: DataFrame, sets: DataFrame, common: np.ndarray, blocks: int)
         hit = groups.join(wrong.select(F.col("a").alias("node")), "node").select("component").distinct()
         members = groups.join(hit, "component").select(F.col("node").alias("signature"))
         again = docs.join(sets.join(members, "signature"), "doc_id", "left_semi")
-        links = links.union(_checked_pairs(again, sets, common, blocks, forest=False)
+        links = links.union(_checked(_candidate_pairs(again, common, blocks, forest=False), docs, sets)
                             .where("linked").select("a", "b"))
     group = components(links)
     first = sets.where("n_shingles > 0").groupBy("signature").agg(F.min("doc_id").alias("first_id"))
