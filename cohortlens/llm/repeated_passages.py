@@ -32,7 +32,7 @@ from cohortlens.llm.text_arrays import byte_span_hashes, slices, text_bytes
 LENGTH = 200
 ANCHOR = 32
 MANY_STRETCHES = 2000
-TASK_BYTES = 8 << 20
+TASK_BYTES = 3 << 19
 _STRETCH = "anchor long, content long, doc_id long, place long"
 
 
@@ -197,7 +197,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fal
         whole = whole.join(kept, ["content", "doc_id", "place"], "left").where("kept is null")
     compared = stored(first.join(variety.where("kinds > 1"), "anchor"), "compared-stretches")
     few = compared.where(F.col("kinds") <= MANY_STRETCHES)
-    tasks = max(1, math.ceil((few.count() * 1.5 * length) / TASK_BYTES))
+    size = few.agg(F.sum(F.col("place").bitwiseAND(1023) + length)).first()[0] or 0
+    tasks = max(1, math.ceil(size / TASK_BYTES))
     sorted_ = (_cut_out(docs, few, length, single=False)
                .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks)).alias("_task"))
                .applyInArrow(_sort_suffixes(length, keep_first), "doc_id long, start long, stop long"))
