@@ -22,6 +22,7 @@ from cohortlens.plans import audit_reports as audit
 from cohortlens.plans import churn_models
 from cohortlens.plans import churn_reports as churn
 from cohortlens.plans import cohort_reports as cohort
+from cohortlens.plans import jobs
 from cohortlens.plans.history_reports import HISTORY_COLUMNS, followup_history_rows
 from cohortlens.plans.jobs import params, tables
 from cohortlens.sources.lake import (
@@ -32,6 +33,7 @@ from cohortlens.sources.lake import (
     pull_ticket_changes,
     read_landed,
 )
+from cohortlens.sources.tables import check_columns
 from cohortlens.sources.writers import write_csv, write_json, write_partitioned
 from cohortlens.streaming.followup_stream import (
     FollowupSinks,
@@ -39,14 +41,38 @@ from cohortlens.streaming.followup_stream import (
     ticket_stream,
 )
 
-TICKETS_FILE = "tickets.parquet"
+# A pattern, so that the table may be one file or a folder of part files.
+TICKETS_PATTERN = "tickets.parque[t]"
 
 
 def load_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lands the seven tables unchanged as typed lake tables; rows read and written per table."""
+    """Lands the seven tables unchanged as typed lake tables; rows read and written per table.
+
+    Fails before writing anything if a table lacks a declared column.
+    """
+    check_columns(spark, source_dir)
     return land_tables(spark, tables(spark, source_dir), lake_root(spark, source_dir))
 
 
+def source_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts rule violations of the extract and writes them beside the landed tables."""
+    path = f"{lake_root(spark, source_dir)}/quality_report"
+    report = audit.source_quality_checks(tables(spark, source_dir), params(spark)[0])
+    report.write.mode("overwrite").parquet(path)
+    return spark.read.schema(report.schema).parquet(path)
+
+
+def kpi_history_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recomputes the headline figures per day and replaces the snapshots of those days."""
+    path = f"{lake_root(spark, source_dir)}/kpi_history"
+    days = jobs.kpi_history_backfill(spark, source_dir)
+    as_of, _ = params(spark)
+    write_partitioned(days, path, ["as_of"])
+    first = as_of - dt.timedelta(days=jobs.DEFAULT_BACKFILL_DAYS - 1)
+    return (spark.read.schema(days.schema).parquet(path).select(*days.columns)
+            .where(F.col("as_of").between(first, as_of)))
+
+
 def ticket_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upserts the ticket extract into the ticket state table and returns the state."""
     state = TicketState(spark, f"{lake_root(spark, source_dir)}/batch")
@@ -101,12 +127,11 @@ def refresh_followup_history(spark: SparkSession, t: Tables, path: str,
                                 .where(F.col("activation_date").isNotNull())
                                 .select(month_start("activation_date").alias("m"))
                                 .distinct().collect())]
+    if months != []:
+        merged = t.replace(tickets=state.merged(t.tickets), tickets_current=True)
+        write_partitioned(followup_history_rows(merged, months), path, ["activation_month"])
+    # Recorded last: a run that stops before this point is repeated from the same difference.
     state.upsert(t.tickets, note="history refresh")
-    current_t = t.replace(tickets=state.read(), tickets_current=True)
-    if months == []:
-        return spark.read.parquet(path).select(*HISTORY_COLUMNS)
-    rows = followup_history_rows(current_t, months)
-    write_partitioned(rows, path, ["activation_month"])
     return spark.read.parquet(path).select(*HISTORY_COLUMNS)
 
 
@@ -226,7 +251,7 @@ def daily_refresh(spark: SparkSession, t: Tables, root: str, as_of: dt.date, win
         if name == "worklist_export_csv":
             write_csv(out, path, headers=EXPORT_HEADERS)
             rows = (spark.read.option("header", "true").option("sep", ";").option("multiLine", "true")
-                    .csv(path).count())
+                    .option("escape", '"').csv(path).count())
         elif name == "worklist_export_json":
             write_json(out, path)
             rows = spark.read.json(path).count()
@@ -238,7 +263,8 @@ def daily_refresh(spark: SparkSession, t: Tables, root: str, as_of: dt.date, win
             rows = spark.read.json(path).count()
         record(name, rows)
         newly += 1
-    return spark.read.schema(DONE_SCHEMA).json(done_path).dropDuplicates(["report"])
+    finished_steps = spark.read.schema(DONE_SCHEMA).json(done_path).dropDuplicates(["report"])
+    return finished_steps.where(F.col("report").isin(*reports))
 
 
 def daily_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -262,10 +288,17 @@ def ticket_change_extract(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- Streams -----------------------------------------------------------------------------------
 
 def _stream_sinks(spark: SparkSession, source_dir: str) -> FollowupSinks:
-    """Runs (or resumes) the follow-up stream over the ticket extract until it is consumed."""
-    root = f"{lake_root(spark, source_dir)}/stream"
+    """Runs (or resumes) the follow-up stream over the ticket extract until it is consumed.
+
+    A stream never reads a file name twice, so an extract that was replaced under the same names
+    gets sinks and progress of its own.
+    """
+    pattern = f"{source_dir.rstrip('/')}/{TICKETS_PATTERN}"
+    files = spark.read.format("binaryFile").load(pattern).select("modificationTime", "length")
+    newest, size = files.agg(F.max(F.unix_micros("modificationTime")), F.sum("length")).first()
+    root = f"{lake_root(spark, source_dir)}/stream/extract={newest}-{size}"
     t = tables(spark, source_dir)
-    query = run_followup_stream(spark, ticket_stream(spark, source_dir, TICKETS_FILE), t, root)
+    query = run_followup_stream(spark, ticket_stream(spark, pattern), t, root)
     query.awaitTermination()
     return FollowupSinks.at(spark, root)
 

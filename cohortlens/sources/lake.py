@@ -135,6 +135,9 @@ class TicketState(VersionedTable):
         v = self.next_version() if version is None else int(version)
         # Clustered by creation time so later date-bounded reads skip whole row groups.
         merged = self.merged(changes, before=v).repartitionByRange("created_at")
+        if high_water_mark is None:  # an upsert without a mark keeps the one before
+            last = self.last_commit(before=v)
+            high_water_mark = None if last is None else last.high_water_mark
         return self.write(merged, v, high_water_mark, note)
 
     def high_water_mark(self) -> dt.datetime | None:
@@ -167,13 +170,15 @@ def read_landed(spark: SparkSession, root: str) -> Tables:
 
 
 def changed_rows(tickets: DataFrame, since: dt.datetime | None) -> DataFrame:
-    """Distinct ticket rows changed after the high-water mark ``since`` (all when None)."""
+    """Distinct ticket rows changed after the high-water mark ``since`` (all when None).
+
+    A row's change time is the later of its creation and its last update.
+    """
     rows = tickets.distinct()
     if since is None:
         return rows
     s = F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz")
-    return rows.where((F.col("updated_at") > s)
-                      | (F.col("updated_at").isNull() & (F.col("created_at") > s)))
+    return rows.where(F.greatest("created_at", "updated_at") > s)  # greatest skips NULL
 
 
 def pull_ticket_changes(spark: SparkSession, tickets: DataFrame, state: TicketState,

@@ -29,6 +29,16 @@ def read_tables(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> T
     return Tables(**{n: read_table(spark, source_dir, n, fmt) for n in TABLE_NAMES})
 
 
+def check_columns(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> None:
+    """Raise ``ValueError`` if a table's own files lack a declared column, which a read with the
+    declared schema would fill with NULLs."""
+    for name in TABLE_NAMES:
+        own = spark.read.format(fmt).load(table_path(source_dir, name, fmt)).columns
+        missing = [f.name for f in SCHEMAS[name].fields if f.name not in own]
+        if missing:
+            raise ValueError(f"{name} has no column {', '.join(missing)}")
+
+
 def conform(df: DataFrame, name: str, columns: Mapping[str, str] | None = None) -> DataFrame:
     """Project, rename and type a source frame to the declared schema of table ``name``.
 

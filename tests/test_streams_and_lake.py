@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.model import SCHEMAS
+from cohortlens.model import SCHEMAS, TABLE_NAMES
 from cohortlens.operators.tickets import current_tickets
 from cohortlens.plans import pipeline_jobs
 from cohortlens.plans.common import cohort_frames
@@ -114,7 +114,6 @@ def test_followup_stream_restart_equals_batch(spark, small, scratch_dir):
     last = sinks.state.last_commit().version
     before = sinks.pairs.read().count()
     apply_batch(spark.read.parquet(src).limit(100), last, small, sinks)
-    assert sinks.pairs.read().count() >= 0
     assert sinks.state.read().count() == cur.count()
     assert before == sinks.pairs.read().count()
 
@@ -141,11 +140,11 @@ def test_report_snapshots_replace_only_their_date(spark, small, scratch_dir):
 def test_daily_refresh_resumes_without_redoing(spark, small, scratch_dir):
     as_of = dt.date(2025, 12, 31)
     stopped = pipeline_jobs.daily_refresh(spark, small, scratch_dir, as_of, 30, stop_after=4)
-    assert stopped.count() == 4
+    assert stopped.count() == 2  # the load and the ticket merge are steps, not reports
     resumed = pipeline_jobs.daily_refresh(spark, small, scratch_dir, as_of, 30)
     other = os.path.join(scratch_dir, "uninterrupted")
     straight = pipeline_jobs.daily_refresh(spark, small, other, as_of, 30)
-    assert resumed.count() == 15
+    assert resumed.count() == 13
     assert same(resumed, straight)
 
 
@@ -156,3 +155,55 @@ def test_land_tables_counts_and_rerun(spark, small, scratch_dir):
     assert all(a == b for a, b in rows.values())
     assert rows["tickets"][0] == small.tickets.count()
     assert same(first, second)
+
+
+def _extract_folder(small, folder, tickets):
+    for name in TABLE_NAMES:
+        table = tickets if name == "tickets" else getattr(small, name)
+        table.write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def test_stream_reads_a_folder_of_part_files_and_its_replacement(spark, small, scratch_dir):
+    folder = os.path.join(scratch_dir, "extract")
+    old = small.tickets.where("ticket_id % 3 != 0").repartition(3)
+    for tickets in (old, small.tickets.repartition(2)):
+        _extract_folder(small, folder, tickets)
+        state = pipeline_jobs.ticket_state_stream_upsert(spark, folder)
+        assert same(state, current_tickets(tickets))
+
+
+def test_load_fails_on_a_renamed_column(spark, small, scratch_dir):
+    folder = os.path.join(scratch_dir, "extract")
+    _extract_folder(small, folder, small.tickets.withColumnRenamed("status", "state"))
+    with pytest.raises(ValueError, match="tickets has no column status"):
+        pipeline_jobs.load_source_tables(spark, folder)
+
+
+def test_interrupted_history_refresh_is_repeated(spark, small, scratch_dir, monkeypatch):
+    path, state = os.path.join(scratch_dir, "history"), TicketState(spark, os.path.join(scratch_dir, "state"))
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped")
+
+    first = small.replace(tickets=small.tickets.where("ticket_id % 2 = 0"))
+    for tables in (first, small):  # both the first build and a refresh are stopped once
+        with monkeypatch.context() as m:
+            m.setattr(pipeline_jobs, "write_partitioned", stop)
+            with pytest.raises(RuntimeError):
+                pipeline_jobs.refresh_followup_history(spark, tables, path, state)
+        got = pipeline_jobs.refresh_followup_history(spark, tables, path, state)
+    assert same(got, followup_history_rows(small))
+
+
+def test_upsert_without_a_mark_keeps_the_last_one(spark, small, scratch_dir):
+    state, mark = TicketState(spark, scratch_dir), dt.datetime(2025, 1, 2, 3, 4, 5)
+    state.upsert(small.tickets.limit(5), high_water_mark=mark)
+    state.upsert(small.tickets.limit(9))
+    assert state.high_water_mark() == mark
+
+
+def test_backfill_and_quality_report_are_written(spark, data_dir):
+    source = os.path.join(data_dir, "sf0.001")
+    days = pipeline_jobs.kpi_history_backfill(spark, source)
+    assert days.count() == days.select("as_of").distinct().count() == 92
+    assert days.inputFiles() and pipeline_jobs.source_quality_checks(spark, source).inputFiles()
