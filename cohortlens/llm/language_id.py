@@ -24,7 +24,7 @@ from cohortlens.llm.text_arrays import byte_span_hashes, lower_ascii, slices, te
 
 UNKNOWN = "und"
 TABLE_BITS = 16
-LANE = 128
+LANE = 64
 SEGMENT = 32
 
 
