@@ -38,6 +38,15 @@ def _epoch_day(c):
     return F.datediff(c, F.lit(EPOCH))
 
 
+def created_within_reach(period: Period, followup_days: int = FOLLOWUP_DAYS):
+    """Tickets that contracts activated in ``period`` can have, as a condition on the raw time."""
+    end = period.end + dt.timedelta(days=followup_days)
+    cond = F.col("created_at") < F.lit(end.isoformat()).cast("timestamp_ntz")
+    if period.start is not None:
+        cond = cond & (F.col("created_at") >= F.lit(period.start.isoformat()).cast("timestamp_ntz"))
+    return cond
+
+
 def followup_pairs(cohort: DataFrame, tickets: DataFrame, period: Period | None = None,
                    contract_columns: list[str] | None = None,
                    followup_days: int = FOLLOWUP_DAYS,
@@ -58,12 +67,7 @@ def followup_pairs(cohort: DataFrame, tickets: DataFrame, period: Period | None
     if period is not None:
         # Bounds on the raw timestamp, so a scan of a merged ticket state (clustered by
         # creation time) skips row groups outside the dates the cohort can reach.
-        hi = period.end + dt.timedelta(days=followup_days)
-        cond = F.col("created_at") < F.lit(hi.isoformat()).cast("timestamp_ntz")
-        if period.start is not None:
-            cond = cond & (F.col("created_at")
-                           >= F.lit(period.start.isoformat()).cast("timestamp_ntz"))
-        t = t.where(cond)
+        t = t.where(created_within_reach(period, followup_days))
     t = t.withColumn("_created_date", F.to_date("created_at"))
     t = t.withColumn("_bin", F.floor(_epoch_day(F.col("_created_date")) / bin_days))
 
@@ -91,19 +95,6 @@ def contract_rollup(cohort: DataFrame, pairs: DataFrame) -> DataFrame:
             .withColumn("contacted", n > 0))
 
 
-def first_contact_groups(rollup: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Days to first contact per (customer, activation date) that has at least one pair.
-
-    The headline delay is measured per customer and activation day, not per contract: two
-    contracts of one customer activated the same day form one group.
-    """
-    k = keys or []
-    return (rollup.where("contacted")
-            .groupBy(*k, "customer_id", "activation_date")
-            .agg(F.min("first_contact_at").alias("first_contact_at"))
-            .withColumn("days", days_between("activation_date", "first_contact_at")))
-
-
 def first_pairs(pairs: DataFrame) -> DataFrame:
     """Each contacted contract's first pair: earliest ``created_at``, then smallest ticket id.
 

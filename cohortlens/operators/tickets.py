@@ -39,6 +39,24 @@ def current_tickets(tickets: DataFrame) -> DataFrame:
             .select(*[F.col("t." + c).alias(c) for c in TICKET_COLUMNS]))
 
 
+def latest_versions(tickets: DataFrame, created: Column | None = None) -> DataFrame:
+    """Current tickets for a single report, which pays only for the columns that it uses.
+
+    The same rows as :func:`current_tickets`, but every column is picked by an aggregate of its own,
+    so Spark leaves unused ones out of the scan and the shuffle, and hashes instead of sorting while
+    only ids and times are left. ``created`` is a condition on ``created_at``: only tickets with a
+    version that meets it are merged, with all their versions, so the caller still has to filter
+    the result (a later version may have moved the date).
+    """
+    if created is not None:
+        tickets = tickets.join(tickets.where(created).select("ticket_id"), "ticket_id", "left_semi")
+    before_all = F.lit("-9999-01-01 00:00:00").cast("timestamp_ntz")
+    at = F.coalesce(F.col("updated_at"), before_all)
+    others = [c for c in TICKET_COLUMNS if c != "ticket_id"]
+    return (tickets.groupBy("ticket_id").agg(*[F.max_by(c, at).alias(c) for c in others])
+            .select(*TICKET_COLUMNS))
+
+
 def classify_subjects(subjects: DataFrame) -> DataFrame:
     """Every subject with ``eligible`` (counts as a customer contact) and ``installation``.
 

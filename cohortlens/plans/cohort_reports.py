@@ -50,7 +50,7 @@ from cohortlens.operators.shaping import (
     to_series,
     top_k,
 )
-from cohortlens.plans.common import cohort_frames, folded_neighborhood
+from cohortlens.plans.common import cohort_frames, folded_neighborhood, merged_once
 
 
 def _period(as_of, window_days) -> tuple[dt.date, int, Period]:
@@ -584,6 +584,8 @@ def installer_coverage(t: Tables, as_of, window_days) -> DataFrame:
 
 def dashboard_series_payload(t: Tables, as_of, window_days) -> DataFrame:
     """Each small ranking and histogram packed into ordered label and value arrays."""
+    t = merged_once(t)
+
     def desc_count(c: str, lab: str) -> list[Column]:
         return [-F.col(c), F.col(lab)]
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.model import Period, Tables
 from cohortlens.operators.cohorts import cohort_contracts
-from cohortlens.operators.followup import contract_rollup, followup_pairs
-from cohortlens.operators.tickets import current_tickets, eligible_tickets
+from cohortlens.operators.followup import contract_rollup, created_within_reach, followup_pairs
+from cohortlens.operators.tickets import current_tickets, eligible_tickets, latest_versions
 
 
 def current(t: Tables) -> DataFrame:
@@ -18,8 +18,20 @@ def current(t: Tables) -> DataFrame:
     return t.tickets if t.tickets_current else current_tickets(t.tickets)
 
 
-def eligible(t: Tables, subject: str | None = None) -> DataFrame:
-    return eligible_tickets(current(t), t.subjects, subject)
+def merged_once(t: Tables) -> Tables:
+    """The bundle with its tickets merged with all columns, so that several reports in one query
+    share a single merge instead of each merging the columns that it uses."""
+    return t.replace(tickets=current(t), tickets_current=True)
+
+
+def eligible(t: Tables, subject: str | None = None, period: Period | None = None) -> DataFrame:
+    """Current tickets that count as contact; ``period`` is the activation range whose follow-up
+    tickets are wanted, and others may be missing."""
+    if t.tickets_current:
+        return eligible_tickets(t.tickets, t.subjects, subject)
+    bounded = period is not None and period.start is not None
+    latest = latest_versions(t.tickets, created_within_reach(period) if bounded else None)
+    return eligible_tickets(latest, t.subjects, subject)
 
 
 @dataclass(frozen=True)
@@ -37,7 +49,7 @@ def cohort_frames(t: Tables, period: Period | None, *, cohort: DataFrame | None
     """Cohort of ``period`` (or the given one), its pairs and rollup."""
     c = cohort if cohort is not None else cohort_contracts(t.contracts, t.customers, period,
                                                            check_status=check_status)
-    pairs = followup_pairs(c, eligible(t, subject), period, contract_columns=contract_columns)
+    pairs = followup_pairs(c, eligible(t, subject, period), period, contract_columns=contract_columns)
     return CohortFrames(c, pairs, contract_rollup(c, pairs))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -56,3 +57,18 @@ def test_merged_ticket_state_is_read_by_date(spark, t, scratch_dir):
     text = plan_text(R.top_contact_reasons(current, AS_OF, W))
     assert "GreaterThanOrEqual(created_at,2025-10-02T00:00)" in text
     assert "LessThan(created_at,2026-01-30T00:00)" in text
+
+
+def test_ranking_reads_only_the_ticket_columns_it_counts(t):
+    text = plan_text(R.top_contact_reasons(t, AS_OF, W))
+    assert "ticket_id:bigint" in text
+    for unused in ("protocol", "channel_id"):
+        assert unused not in text
+    assert "GreaterThanOrEqual(created_at,2025-10-02T00:00)" in text
+
+
+def test_chart_reports_share_one_ticket_merge(t):
+    payload = R.dashboard_series_payload(t, AS_OF, W)
+    payload.collect()  # exchanges are shared while the query runs
+    reused = re.findall(r"ReusedExchange \[Reuses operator id: \d+\]\nOutput[^\n]*ticket_id", plan_text(payload))
+    assert len(reused) >= 5
