@@ -63,6 +63,30 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Further tables that only some reports read: status changes of tickets, and what was sold.
+DETAIL_SCHEMAS: dict[str, T.StructType] = {
+    "ticket_status_log": T.StructType([
+        T.StructField("change_id", T.LongType()),
+        T.StructField("ticket_id", T.LongType()),
+        T.StructField("changed_at", T.TimestampNTZType()),
+        T.StructField("status", T.StringType()),
+    ]),
+    "contract_terms": T.StructType([
+        T.StructField("contract_id", T.LongType()),
+        T.StructField("plan_id", T.LongType()),
+        T.StructField("company_id", T.LongType()),
+        T.StructField("monthly_price_cents", T.LongType()),
+    ]),
+    "plans": T.StructType([
+        T.StructField("plan_id", T.LongType()),
+        T.StructField("plan", T.StringType()),
+    ]),
+    "companies": T.StructType([
+        T.StructField("company_id", T.LongType()),
+        T.StructField("company", T.StringType()),
+    ]),
+}
+
 # Column names of the operational database for each table, as (our name, source name). Used
 # when reading straight from the source system, whose column names are Portuguese.
 SOURCE_TABLES: dict[str, str] = {

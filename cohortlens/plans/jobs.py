@@ -20,8 +20,10 @@ from cohortlens.plans import audit_reports as audit
 from cohortlens.plans import churn_reports as churn
 from cohortlens.plans import cohort_reports as cohort
 from cohortlens.plans import history_reports as history
+from cohortlens.plans import revenue_reports as revenue
+from cohortlens.plans import status_reports as status
 from cohortlens.sources.lake import lake_root
-from cohortlens.sources.tables import read_tables
+from cohortlens.sources.tables import read_table, read_tables
 
 # Reporting date of the bundled jobs: the last day of the extract's activation history.
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
@@ -276,6 +278,44 @@ def ticket_quarantine(spark, source_dir) -> DataFrame:
     return audit.ticket_quarantine(tables(spark, source_dir))
 
 
+# --- Status log, revenue and load ---------------------------------------------------------------
+
+def ticket_status_history(spark, source_dir) -> DataFrame:
+    """Merges the status log into the standing table of status periods and returns the table."""
+    return status.refresh_status_history(spark, read_table(spark, source_dir, "ticket_status_log"),
+                                         f"{lake_root(spark, source_dir)}/status_history")
+
+
+def reopened_tickets(spark, source_dir) -> DataFrame:
+    return status.reopened_tickets(tables(spark, source_dir),
+                                   read_table(spark, source_dir, "ticket_status_log"))
+
+
+def daily_open_backlog(spark, source_dir) -> DataFrame:
+    return status.daily_open_backlog(tables(spark, source_dir),
+                                     read_table(spark, source_dir, "ticket_status_log"),
+                                     params(spark)[0])
+
+
+def repeat_contacts(spark, source_dir) -> DataFrame:
+    return status.repeat_contacts(tables(spark, source_dir))
+
+
+def monthly_revenue_bridge(spark, source_dir) -> DataFrame:
+    return revenue.monthly_revenue_bridge(tables(spark, source_dir),
+                                          read_table(spark, source_dir, "contract_terms"),
+                                          params(spark)[0])
+
+
+def churn_by_plan_and_company(spark, source_dir) -> DataFrame:
+    details = [read_table(spark, source_dir, n) for n in ("contract_terms", "plans", "companies")]
+    return revenue.churn_by_plan_and_company(tables(spark, source_dir), *details, params(spark)[0])
+
+
+def upcoming_contact_load(spark, source_dir) -> DataFrame:
+    return revenue.upcoming_contact_load(tables(spark, source_dir), params(spark)[0])
+
+
 # --- Exports -----------------------------------------------------------------------------------
 
 def worklist_export_csv(spark, source_dir) -> DataFrame:

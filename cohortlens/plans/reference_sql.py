@@ -122,6 +122,105 @@ _STATUS_LABEL = """CASE status WHEN 'T' THEN 'Triagem' WHEN 'C' THEN 'Cancelado'
 _NEIGHBORHOOD_LABEL = "nullif(upper(trim(neighborhood)), '')"
 _CHANNEL_TEXT = "coalesce(c.channel, 'Não informado')"
 
+_PERIODS = """, instants AS (
+  SELECT ticket_id, changed_at, arg_max(status, change_id) AS status
+  FROM ticket_status_log GROUP BY ticket_id, changed_at),
+changes AS (
+  SELECT *, lag(status) OVER w AS earlier, row_number() OVER w AS n FROM instants
+  WINDOW w AS (PARTITION BY ticket_id ORDER BY changed_at)),
+periods AS (
+  SELECT ticket_id, CAST(row_number() OVER w AS BIGINT) AS step, status, changed_at AS valid_from,
+    lead(changed_at) OVER w AS valid_to, lead(status) OVER w AS later_status
+  FROM changes WHERE n = 1 OR status IS DISTINCT FROM earlier
+  WINDOW w AS (PARTITION BY ticket_id ORDER BY changed_at))"""
+
+TICKET_STATUS_HISTORY_SQL = _PERIODS + """
+SELECT ticket_id, step, status, valid_from, valid_to FROM periods"""
+
+REOPENED_TICKETS_SQL = _PERIODS + f""", p AS (
+  SELECT ticket_id, count(*) FILTER (WHERE status = 'F') AS f,
+    count(*) FILTER (WHERE status = 'F' AND later_status <> 'C') AS r
+  FROM periods GROUP BY ticket_id)
+SELECT min(subject) AS subject, count(*) AS tickets, count(*) FILTER (WHERE f > 0) AS finished,
+  count(*) FILTER (WHERE r > 0) AS reopened, CAST(coalesce(sum(r), 0) AS BIGINT) AS reopenings,
+  {_rate('count(*) FILTER (WHERE r > 0)', 'count(*) FILTER (WHERE f > 0)')} AS reopened_pct
+FROM (SELECT DISTINCT ticket_id, subject, fsubject FROM hist_pairs) h LEFT JOIN p USING (ticket_id)
+GROUP BY fsubject"""
+
+DAILY_OPEN_BACKLOG_SQL = _PERIODS + """, p AS (
+  SELECT valid_from, valid_to, status NOT IN ('F', 'C') AS is_open,
+    coalesce(lag(status) OVER (PARTITION BY ticket_id ORDER BY step) NOT IN ('F', 'C'), false) AS was_open
+  FROM periods WHERE ticket_id IN (SELECT ticket_id FROM elig)),
+days AS (
+  SELECT CAST(unnest(generate_series((SELECT CAST(CAST(min(valid_from) AS DATE) AS TIMESTAMP) FROM p),
+                                     TIMESTAMP '{as_of}', INTERVAL 1 DAY)) AS DATE) AS day),
+moves AS (
+  SELECT CAST(valid_from AS DATE) AS day, count(*) FILTER (WHERE is_open AND NOT was_open) AS o,
+    count(*) FILTER (WHERE was_open AND NOT is_open) AS c FROM p GROUP BY 1),
+ends AS (
+  SELECT day, (SELECT count(*) FROM p WHERE is_open AND valid_from < day + INTERVAL 1 DAY
+               AND (valid_to IS NULL OR valid_to >= day + INTERVAL 1 DAY)) AS open_at_end FROM days)
+SELECT day, coalesce(o, 0) AS opened, coalesce(c, 0) AS closed, open_at_end
+FROM ends LEFT JOIN moves USING (day) ORDER BY day"""
+
+REPEAT_CONTACTS_SQL = f""", n AS (
+  SELECT *, lead(created_at) OVER (PARTITION BY customer_id, fsubject ORDER BY created_at, ticket_id)
+    <= created_at + INTERVAL 7 DAY AS again FROM elig)
+SELECT min(subject) AS subject, count(*) AS tickets, count(*) FILTER (WHERE again) AS repeated,
+  count(DISTINCT customer_id) FILTER (WHERE again) AS customers,
+  {_rate('count(*) FILTER (WHERE again)', 'count(*)')} AS repeat_pct
+FROM n GROUP BY fsubject"""
+
+MONTHLY_REVENUE_BRIDGE_SQL = """, k AS (
+  SELECT r.activation_date AS a, r.contacted, coalesce(t.monthly_price_cents, 0) AS price,
+    CASE WHEN r.cancel_date <> DATE '0001-01-01' AND r.cancel_date <= DATE '{as_of}'
+         THEN r.cancel_date END AS e
+  FROM hist_rollup r LEFT JOIN contract_terms t ON t.contract_id = r.contract_id
+  WHERE r.activation_date <= DATE '{as_of}'),
+c AS (SELECT * FROM k WHERE e IS NULL OR e > a),
+m AS (SELECT CAST(unnest(generate_series((SELECT CAST(date_trunc('month', min(a)) AS TIMESTAMP) FROM c),
+                                         TIMESTAMP '{as_of}', INTERVAL 1 MONTH)) AS DATE) AS month),
+s AS (
+  SELECT month,
+    sum(CASE WHEN a < month AND (e IS NULL OR e >= month) THEN price ELSE 0 END) AS opening_cents,
+    sum(CASE WHEN date_trunc('month', a) = month THEN price ELSE 0 END) AS new_cents,
+    sum(CASE WHEN date_trunc('month', e) = month THEN price ELSE 0 END) AS lost_cents,
+    sum(CASE WHEN date_trunc('month', e) = month AND NOT contacted THEN price ELSE 0 END) AS quiet
+  FROM m, c GROUP BY month)
+SELECT month, CAST(opening_cents AS BIGINT) AS opening_cents, CAST(new_cents AS BIGINT) AS new_cents,
+  CAST(lost_cents AS BIGINT) AS lost_cents, CAST(quiet AS BIGINT) AS lost_uncontacted_cents,
+  CAST(opening_cents + new_cents - lost_cents AS BIGINT) AS closing_cents FROM s ORDER BY month"""
+
+CHURN_BY_PLAN_AND_COMPANY_SQL = f""", r AS (
+  SELECT k.*, coalesce(p.plan, 'Não informado') AS p, coalesce(o.company, 'Não informado') AS o,
+    coalesce(t.monthly_price_cents, 0) AS price
+  FROM churn_cohort k LEFT JOIN contract_terms t ON t.contract_id = k.contract_id
+  LEFT JOIN plans p ON p.plan_id = t.plan_id LEFT JOIN companies o ON o.company_id = t.company_id),
+l AS (SELECT *, min(p) OVER (PARTITION BY {_fold('p')}) AS plan,
+             min(o) OVER (PARTITION BY {_fold('o')}) AS company FROM r)
+SELECT CASE grouping(plan, company) WHEN 0 THEN 'plan_company' WHEN 1 THEN 'plan'
+    WHEN 2 THEN 'company' ELSE 'total' END AS level, plan, company, count(*) AS contracts,
+  count(*) FILTER (WHERE contacted) AS contacted, CAST(sum(ticket_count) AS BIGINT) AS ticket_count,
+  count(*) FILTER (WHERE churned) AS churned,
+  {_rate('count(*) FILTER (WHERE churned)', 'count(*)')} AS churn_pct,
+  CAST(sum(CASE WHEN churned THEN price ELSE 0 END) AS BIGINT) AS lost_monthly_cents
+FROM l GROUP BY CUBE (plan, company)"""
+
+UPCOMING_CONTACT_LOAD_SQL = """, past AS (
+  SELECT contract_id FROM hist_rollup
+  WHERE activation_date BETWEEN DATE '{churn_lo}' AND DATE '{churn_hi}'),
+rate AS (
+  SELECT n, (SELECT count(*) FROM hist_pairs p WHERE p.days_after = n AND p.activation_date
+             BETWEEN DATE '{churn_lo}' AND DATE '{churn_hi}')
+    / nullif(CAST((SELECT count(*) FROM past) AS DOUBLE), 0) AS per_contract FROM range(30) g(n)),
+d AS (SELECT CAST(DATE '{as_of}' + CAST(i AS INTEGER) AS DATE) AS day FROM range(1, 30) g(i)),
+k AS (SELECT activation_date AS a FROM hist_rollup
+      WHERE activation_date BETWEEN DATE '{as_of}' - 28 AND DATE '{as_of}')
+SELECT day, count(k.a) AS contracts,
+  CASE WHEN (SELECT count(*) FROM past) > 0 THEN coalesce(sum(per_contract), 0.0) END AS expected_tickets
+FROM d LEFT JOIN k ON k.a >= day - 29 LEFT JOIN rate ON rate.n = date_diff('day', k.a, day)
+GROUP BY day ORDER BY day"""
+
 COHORT_CONTRACTS_SQL = "SELECT * FROM cohort"
 
 FOLLOWUP_PAIRS_SQL = """SELECT contract_id, customer_id, activation_date, kind, neighborhood,
@@ -557,6 +656,13 @@ REFERENCE_QUERIES = {
     "ticket_version_audit": TICKET_VERSION_AUDIT_SQL,
     "ticket_quarantine": TICKET_QUARANTINE_SQL,
     "source_quality_checks": SOURCE_QUALITY_CHECKS_SQL,
+    "ticket_status_history": TICKET_STATUS_HISTORY_SQL,
+    "reopened_tickets": REOPENED_TICKETS_SQL,
+    "daily_open_backlog": DAILY_OPEN_BACKLOG_SQL,
+    "repeat_contacts": REPEAT_CONTACTS_SQL,
+    "monthly_revenue_bridge": MONTHLY_REVENUE_BRIDGE_SQL,
+    "churn_by_plan_and_company": CHURN_BY_PLAN_AND_COMPANY_SQL,
+    "upcoming_contact_load": UPCOMING_CONTACT_LOAD_SQL,
 }
 
 

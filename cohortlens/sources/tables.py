@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.model import SCHEMAS, SOURCE_COLUMNS, SOURCE_TABLES, TABLE_NAMES, Tables
+from cohortlens.model import DETAIL_SCHEMAS, SCHEMAS, SOURCE_COLUMNS, SOURCE_TABLES, TABLE_NAMES, Tables
 
 
 def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -21,7 +21,8 @@ def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
 
 def read_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """One table read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).format(fmt).load(table_path(source_dir, name, fmt))
+    schema = (SCHEMAS | DETAIL_SCHEMAS)[name]
+    return spark.read.schema(schema).format(fmt).load(table_path(source_dir, name, fmt))
 
 
 def read_tables(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> Tables:

@@ -12,7 +12,7 @@ import os
 import duckdb
 import pytest
 
-from cohortlens.model import TABLE_NAMES
+from cohortlens.model import DETAIL_SCHEMAS, TABLE_NAMES
 from cohortlens.plans import jobs, pipeline_jobs
 from cohortlens.plans.reference_sql import REFERENCE_QUERIES, render
 
@@ -40,7 +40,7 @@ def extract(request, data_dir):
     if not os.path.isdir(path):
         pytest.skip(f"{path} missing")
     con = duckdb.connect()
-    for t in TABLE_NAMES:
+    for t in (*TABLE_NAMES, *DETAIL_SCHEMAS):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/{t}.parquet')")
     return path, con
 
