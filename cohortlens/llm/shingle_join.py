@@ -12,10 +12,11 @@ work is kept small and complete by bounds:
 * A pair whose sizes differ too much is dropped. So is one whose parity sketches differ in too many
   bits: each differing bit needs an element that only one of the sets has, so this never drops a
   link.
-* Inside a block, pairs that are clearly similar are emitted only as a spanning forest, which keeps
-  groups of thousands of near copies linear in size.
+* Inside a block, pairs are emitted only as a spanning forest, which keeps groups of thousands of near
+  copies linear in size. Sets with pairs left out are marked; once the forest's pairs have been compared,
+  a second product over the marked sets gives the pairs between those that are not connected yet.
 
-The remaining pairs are compared exactly on their whole sets. Sets are of 64-bit shingle hashes.
+Emitted pairs are compared exactly on their whole sets. Sets are of 64-bit shingle hashes.
 """
 
 from __future__ import annotations
@@ -112,7 +113,8 @@ def _parity_sketches(shingle: np.ndarray, owner: np.ndarray, size: np.ndarray) -
 
 
 def _leading_columns(docs: DataFrame, common: np.ndarray, blocks: int) -> DataFrame:
-    """Each block's share of the leading shingles, packed for a run of documents at a time."""
+    """Each block's share of the leading shingles of ``docs`` (``text`` and the ``component`` that it is
+    known to belong to, or null), packed for a run of documents at a time."""
     spark = docs.sparkSession
     order = np.argsort(common)
     late = spark.sparkContext.broadcast((common[order], order))  # at most ~2 / COMMON_SHARE sets' worth
@@ -126,6 +128,8 @@ def _leading_columns(docs: DataFrame, common: np.ndarray, blocks: int) -> DataFr
                     continue
                 size = np.bincount(owner, minlength=len(part))
                 signature = _set_signatures(shingle, size)
+                group = part.column("component")
+                group = np.where(group.is_valid().to_numpy(False), group.fill_null(0).to_numpy(), signature.view(np.int64))
                 sketch, at = _parity_sketches(shingle, owner, size)
                 rank = shingle >> np.uint64(1)
                 if len(known):
@@ -149,13 +153,14 @@ def _leading_columns(docs: DataFrame, common: np.ndarray, blocks: int) -> DataFr
                         docs_here, local = np.unique(owner[mine], return_inverse=True)
                         rows.append((b, shingle[mine].tobytes(), local.astype(np.uint32).tobytes(),
                                      signature[docs_here].tobytes(), size[docs_here].astype(np.uint32).tobytes(),
-                                     b"".join(sketch[at[d]:at[d + 1]].tobytes() for d in docs_here)))
+                                     b"".join(sketch[at[d]:at[d + 1]].tobytes() for d in docs_here),
+                                     group[docs_here].tobytes()))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 5)],
-                    names=["block", "shingles", "owners", "signatures", "sizes", "sketches"])
+                    [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 6)],
+                    names=["block", "shingles", "owners", "signatures", "sizes", "sketches", "groups"])
 
-    return docs.select("text").mapInArrow(run, "block int, shingles binary, owners binary, "
-                                               "signatures binary, sizes binary, sketches binary")
+    return docs.select("text", "component").mapInArrow(run, "block int, shingles binary, owners binary, "
+                                               "signatures binary, sizes binary, sketches binary, groups binary")
 
 
 class _Sketches:
@@ -197,11 +202,12 @@ class _Sketches:
         return may, may & (part <= CLEAR), part
 
 
-def _block_pairs(shingle: np.ndarray, node: np.ndarray, sketches: _Sketches, forest: bool
-                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of nodes that share a column and can be links: (a, b, clear, leading).
+def _block_pairs(shingle: np.ndarray, node: np.ndarray, sketches: _Sketches, group: np.ndarray, forest: bool
+                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of nodes of different groups that share a column and can be links: (a, b, clear).
 
-    Leading pairs are enough to connect everything that the unclear pairs could connect.
+    With ``forest`` only pairs enough to connect what all of them could connect; a node with further
+    pairs is then listed with itself.
     """
     parent = list(range(len(sketches.size)))
 
@@ -226,6 +232,7 @@ def _block_pairs(shingle: np.ndarray, node: np.ndarray, sketches: _Sketches, for
             found.append(np.unique(members[:, i].ravel() << 32 | members[:, j].ravel()))
     pairs = np.unique(np.concatenate(found))
     a, b = pairs >> 32, pairs & 0xFFFFFFFF
+    a, b = a[(apart := group[a] != group[b])], b[apart]
     may, clear, part = sketches.compare(a, b)
     open_a, open_b, open_part = [a[may & ~clear]], [b[may & ~clear]], [part[may & ~clear]]
     sure: list[tuple[int, int]] = []
@@ -239,7 +246,8 @@ def _block_pairs(shingle: np.ndarray, node: np.ndarray, sketches: _Sketches, for
         members = node[s:s + w]
         label = np.array([find(x) for x in members.tolist()])
         for i in range(w - 1):
-            others = np.flatnonzero(label[i + 1:] != label[i]) + i + 1 if forest else np.arange(i + 1, w)
+            known = label if forest else group[members]
+            others = np.flatnonzero(known[i + 1:] != known[i]) + i + 1
             if not len(others):
                 continue
             may, clear, part = sketches.compare(np.full(len(others), members[i]), members[others])
@@ -258,14 +266,15 @@ def _block_pairs(shingle: np.ndarray, node: np.ndarray, sketches: _Sketches, for
         a, b, part = a[apart], b[apart], part[apart]
     pairs, first = np.unique(np.minimum(a, b) << 32 | np.maximum(a, b), return_index=True)
     a, b = pairs >> 32, pairs & 0xFFFFFFFF
-    leading = np.zeros(len(pairs) + len(sure), bool)
-    for k in np.argsort(part[first], kind="stable").tolist():  # closest first
+    leading = np.full(len(pairs), not forest)
+    for k in np.argsort(part[first], kind="stable").tolist() if forest else []:  # closest first
         if (x := find(int(a[k]))) != (y := find(int(b[k]))):
             parent[max(x, y)] = min(x, y)
             leading[k] = True
     sure_a, sure_b = (np.array([p[k] for p in sure], np.int64) for k in (0, 1))
-    return (np.concatenate([a, sure_a]), np.concatenate([b, sure_b]),
-            np.arange(len(leading)) >= len(pairs), leading)
+    more = np.unique(np.concatenate([a[~leading], b[~leading]]))
+    a, b = np.concatenate([a[leading], more, sure_a]), np.concatenate([b[leading], more, sure_b])
+    return a, b, np.arange(len(a)) >= len(a) - len(sure)
 
 
 def _multiply(forest: bool):
@@ -278,28 +287,44 @@ def _multiply(forest: bool):
         raw = np.concatenate(read("sketches", np.uint8))
         begin = np.concatenate([[0], np.cumsum(_sketch_bits(size) // 8)])[:-1]
         distinct, first, back = np.unique(np.concatenate(signatures), return_index=True, return_inverse=True)
-        a, b, clear, leading = _block_pairs(np.concatenate(read("shingles", np.uint64)), back[owner],
-                                   _Sketches(raw, begin[first], size[first]), forest)
+        a, b, clear = _block_pairs(np.concatenate(read("shingles", np.uint64)), back[owner],
+                                   _Sketches(raw, begin[first], size[first]),
+                                   np.concatenate(read("groups", np.int64))[first], forest)
         name = distinct.view(np.int64)
         return pa.table({"a": np.minimum(name[a], name[b]), "b": np.maximum(name[a], name[b]),
-                         "clear": clear, "leading": leading})
+                         "clear": clear})
 
     return run
 
 
 def _candidate_pairs(docs: DataFrame, common: np.ndarray, blocks: int, forest: bool) -> DataFrame:
-    """Pairs of set signatures that can be links."""
+    """Pairs of set signatures that can be links, see :func:`_block_pairs`."""
     pairs = _leading_columns(docs, common, blocks).groupBy("block").applyInArrow(
-        _multiply(forest), "a long, b long, clear boolean, leading boolean")
-    return stored(pairs.groupBy("a", "b").agg(F.max("clear").alias("clear"), F.max("leading").alias("leading")),
-                  "candidate-pairs")
+        _multiply(forest), "a long, b long, clear boolean")
+    return stored(pairs.groupBy("a", "b").agg(F.max("clear").alias("clear")), "candidate-pairs")
+
+
+def _texts_of(docs: DataFrame, sets: DataFrame, signatures: DataFrame) -> DataFrame:
+    """A text for each of the distinct ``signatures``; where ids repeat, other texts as well."""
+    one = sets.join(signatures, "signature").groupBy("signature").agg(F.min("doc_id").alias("doc_id"))
+    return docs.join(one, "doc_id", "left_semi").select("text")
+
+
+def _with_signature(texts: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                shingle, owner = shingle_sets(part.column("text"))
+                signature = _set_signatures(shingle, np.bincount(owner, minlength=len(part)))
+                yield pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), part.column("text")],
+                                                 names=["signature", "text"])
+
+    return texts.mapInArrow(run, "signature long, text string")
 
 
 def _checked(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` with ``linked``: the exact similarity of the whole sets is high enough."""
     wanted = pairs.select(F.col("a").alias("signature")).union(pairs.select("b")).distinct()
-    one = sets.join(wanted, "signature").groupBy("signature").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.join(one, "doc_id", "left_semi").select("text")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -324,7 +349,7 @@ def _checked(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
                 [*(batch.column(c) for c in ("a", "b", "clear")), pa.array(linked, pa.bool_())],
                 names=["a", "b", "clear", "linked"])
 
-    whole = texts.mapInArrow(pack, "signature long, shingles binary").dropDuplicates(["signature"])
+    whole = _texts_of(docs, sets, wanted).mapInArrow(pack, "signature long, shingles binary").dropDuplicates(["signature"])
     sides = (pairs.join(whole.select(F.col("signature").alias("a"), F.col("shingles").alias("x")), "a")
              .join(whole.select(F.col("signature").alias("b"), F.col("shingles").alias("y")), "b"))
     return stored(sides.select("a", "b", "clear", "x", "y").mapInArrow(
@@ -353,24 +378,21 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def _grouped(docs: DataFrame, sets: DataFrame, common: np.ndarray, blocks: int) -> DataFrame:
-    pairs = _candidate_pairs(docs, common, blocks, forest=True)
-    checked = _checked(pairs.where("clear or leading"), docs, sets)
+    alone = docs.select("text", F.lit(None).cast("long").alias("component"))
+    pairs = _candidate_pairs(alone, common, blocks, forest=True)
+    checked = _checked(pairs.where("a != b"), docs, sets)
     links = checked.where("linked").select("a", "b")
-    # Of the other pairs only those matter whose ends are not connected yet.
-    group = components(links)
-    side = lambda end: group.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
-    rest = (pairs.where("not clear and not leading").join(side("a"), "a", "left").join(side("b"), "b", "left")
-            .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select(*pairs.columns))
-    links = links.union(_checked(rest, docs, sets).where("linked").select("a", "b"))
+    again = pairs.where("a = b").select(F.col("a").alias("node"))
     wrong = checked.where("clear and not linked")
     if wrong.limit(1).count():
-        # A forest with a broken branch may hide links: look at all pairs of the groups it touches.
-        groups = components(checked.where("clear").select("a", "b"))
-        hit = groups.join(wrong.select(F.col("a").alias("node")), "node").select("component").distinct()
-        members = groups.join(hit, "component").select(F.col("node").alias("signature"))
-        again = docs.join(sets.join(members, "signature"), "doc_id", "left_semi")
-        links = links.union(_checked(_candidate_pairs(again, common, blocks, forest=False), docs, sets)
-                            .where("linked").select("a", "b"))
+        # A forest with a broken branch may hide links: look again at the groups it touches.
+        clear = components(checked.where("clear").select("a", "b"))
+        hit = clear.join(wrong.select(F.col("a").alias("node")), "node").select("component").distinct()
+        again = again.union(clear.join(hit, "component").select("node"))
+    again = again.distinct().join(components(links), "node", "left").withColumnRenamed("node", "signature")
+    texts = _with_signature(_texts_of(docs, sets, again.select("signature"))).dropDuplicates(["signature"])
+    rest = _candidate_pairs(texts.join(again, "signature"), common, blocks, forest=False)
+    links = links.union(_checked(rest, docs, sets).where("linked").select("a", "b"))
     group = components(links)
     first = sets.where("n_shingles > 0").groupBy("signature").agg(F.min("doc_id").alias("first_id"))
     owner = first.join(group, first["signature"] == group["node"], "left").withColumn(
