@@ -14,7 +14,8 @@ work is kept small and complete by bounds:
   link.
 * Inside a block, pairs are emitted only as a spanning forest, which keeps groups of thousands of near
   copies linear in size. Sets with pairs left out are marked; once the forest's pairs have been compared,
-  a second product over the marked sets gives the pairs between those that are not connected yet.
+  a second product over the marked sets, with longer sketches, gives the pairs between those that are
+  not connected yet.
 
 Emitted pairs are compared exactly on their whole sets. Sets are of 64-bit shingle hashes.
 """
@@ -41,6 +42,7 @@ SHINGLES_A_BLOCK = 8_000_000
 LEAST_BLOCKS = 16
 SMALL_COLUMN = 48
 CLEAR = 0.6
+FINE = 8  # how much longer sketches are in the second product
 
 
 def shingle_sets(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -99,20 +101,21 @@ def _profile(ids: pa.Array, n: np.ndarray, signature: np.ndarray, common: bool)
          pa.array(np.full(len(n), common))], names=["doc_id", "n_shingles", "signature", "common"])
 
 
-def _sketch_bits(size: np.ndarray) -> np.ndarray:
-    return 1 << np.ceil(np.log2(np.maximum(size, 64))).astype(np.int64)
+def _sketch_bits(size: np.ndarray, detail: int) -> np.ndarray:
+    return detail << np.ceil(np.log2(np.maximum(size, 64))).astype(np.int64)
 
 
-def _parity_sketches(shingle: np.ndarray, owner: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _parity_sketches(shingle: np.ndarray, owner: np.ndarray, size: np.ndarray, detail: int
+                     ) -> tuple[np.ndarray, np.ndarray]:
     """A bit array per set, each bit the parity of the elements hashed to it; and byte offsets."""
-    bits = _sketch_bits(size)
+    bits = _sketch_bits(size, detail)
     start = np.concatenate([[0], np.cumsum(bits)])
     place = start[owner] + (shingle & (bits[owner] - 1).astype(np.uint64)).astype(np.int64)
     odd = (np.bincount(place, minlength=start[-1]) & 1).astype(np.uint8)
     return np.packbits(odd), start // 8
 
 
-def _leading_columns(docs: DataFrame, common: np.ndarray, blocks: int) -> DataFrame:
+def _leading_columns(docs: DataFrame, common: np.ndarray, blocks: int, detail: int) -> DataFrame:
     """Each block's share of the leading shingles of ``docs`` (``text`` and the ``component`` that it is
     known to belong to, or null), packed for a run of documents at a time."""
     spark = docs.sparkSession
@@ -130,7 +133,7 @@ def _leading_columns(docs: DataFrame, common: np.ndarray, blocks: int) -> DataFr
                 signature = _set_signatures(shingle, size)
                 group = part.column("component")
                 group = np.where(group.is_valid().to_numpy(False), group.fill_null(0).to_numpy(), signature.view(np.int64))
-                sketch, at = _parity_sketches(shingle, owner, size)
+                sketch, at = _parity_sketches(shingle, owner, size, detail)
                 rank = shingle >> np.uint64(1)
                 if len(known):
                     hit = np.minimum(np.searchsorted(known, shingle), len(known) - 1)
@@ -166,8 +169,8 @@ def _leading_columns(docs: DataFrame, common: np.ndarray, blocks: int) -> DataFr
 class _Sketches:
     """Parity sketches of one block's sets, comparable across neighbouring lengths."""
 
-    def __init__(self, raw: np.ndarray, start: np.ndarray, size: np.ndarray):
-        self.size, self.bits = size.astype(np.int64), _sketch_bits(size)
+    def __init__(self, raw: np.ndarray, start: np.ndarray, size: np.ndarray, detail: int):
+        self.size, self.bits = size.astype(np.int64), _sketch_bits(size, detail)
         self.row = {}
         self.table = {}
         for bits in np.unique(self.bits).tolist():
@@ -277,7 +280,7 @@ def _block_pairs(shingle: np.ndarray, node: np.ndarray, sketches: _Sketches, gro
     return a, b, np.arange(len(a)) >= len(a) - len(sure)
 
 
-def _multiply(forest: bool):
+def _multiply(forest: bool, detail: int):
     def run(block: pa.Table) -> pa.Table:
         read = lambda name, kind: [np.frombuffer(x, kind) for x in block.column(name).to_pylist()]
         signatures, owners = read("signatures", np.uint64), read("owners", np.uint32)
@@ -285,10 +288,10 @@ def _multiply(forest: bool):
         owner = np.concatenate([o + np.int64(b) for o, b in zip(owners, base)])
         size = np.concatenate(read("sizes", np.uint32)).astype(np.int64)
         raw = np.concatenate(read("sketches", np.uint8))
-        begin = np.concatenate([[0], np.cumsum(_sketch_bits(size) // 8)])[:-1]
+        begin = np.concatenate([[0], np.cumsum(_sketch_bits(size, detail) // 8)])[:-1]
         distinct, first, back = np.unique(np.concatenate(signatures), return_index=True, return_inverse=True)
         a, b, clear = _block_pairs(np.concatenate(read("shingles", np.uint64)), back[owner],
-                                   _Sketches(raw, begin[first], size[first]),
+                                   _Sketches(raw, begin[first], size[first], detail),
                                    np.concatenate(read("groups", np.int64))[first], forest)
         name = distinct.view(np.int64)
         return pa.table({"a": np.minimum(name[a], name[b]), "b": np.maximum(name[a], name[b]),
@@ -299,8 +302,9 @@ def _multiply(forest: bool):
 
 def _candidate_pairs(docs: DataFrame, common: np.ndarray, blocks: int, forest: bool) -> DataFrame:
     """Pairs of set signatures that can be links, see :func:`_block_pairs`."""
-    pairs = _leading_columns(docs, common, blocks).groupBy("block").applyInArrow(
-        _multiply(forest), "a long, b long, clear boolean")
+    detail = 1 if forest else FINE
+    pairs = _leading_columns(docs, common, blocks, detail).groupBy("block").applyInArrow(
+        _multiply(forest, detail), "a long, b long, clear boolean")
     return stored(pairs.groupBy("a", "b").agg(F.max("clear").alias("clear")), "candidate-pairs")
 
 
