@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ from cohortlens.operators.installers import latest_installer
 from cohortlens.plans.common import eligible, folded_neighborhood
 
 TRAIN_GAP_DAYS = 120
+HASHED_FEATURES = 1 << 14
 
 
 def contract_features(t: Tables, contracts: DataFrame) -> DataFrame:
@@ -92,16 +93,12 @@ def churn_propensity_scores(t: Tables, as_of, window_days) -> DataFrame:
                               days=MATURITY_DAYS))))
     cohort = contract_features(t, cohort_contracts(t.contracts, t.customers,
                                                    current_period(d, w)))
-    stages = [StringIndexer(inputCol=c, outputCol=c + "_ix", handleInvalid="keep")
-              for c in CATEGORICAL]
-    stages.append(OneHotEncoder(inputCols=[c + "_ix" for c in CATEGORICAL],
-                                outputCols=[c + "_oh" for c in CATEGORICAL],
-                                handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=NUMERIC + [c + "_oh" for c in CATEGORICAL],
-                                  outputCol="features"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
-                                     regParam=0.01, elasticNetParam=0.0))
-    model = Pipeline(stages=stages).fit(train)
+    # Hashing needs no list of the areas and installers, which are free text and grow with the data.
+    hashed = FeatureHasher(inputCols=NUMERIC + CATEGORICAL, categoricalCols=CATEGORICAL,
+                           outputCol="features", numFeatures=HASHED_FEATURES)
+    regression = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
+                                    regParam=0.01, elasticNetParam=0.0)
+    model = Pipeline(stages=[hashed, regression]).fit(train)
 
     def score(df: DataFrame, role: str) -> DataFrame:
         return (model.transform(df)

@@ -7,6 +7,8 @@ shared checkpoint location kept per source folder.
 
 Defaults: the reporting date is ``cohortlens.as_of`` from the session conf, else
 ``DEFAULT_AS_OF``; the cohort window is ``cohortlens.window_days`` or ``DEFAULT_WINDOW_DAYS``.
+The worklist jobs also take ``cohortlens.search``, ``.subject``, ``.only_contacted``,
+``.min_tickets`` and ``.page``, the timeline job ``cohortlens.customer_id``.
 """
 
 from __future__ import annotations
@@ -42,6 +44,20 @@ def params(spark: SparkSession) -> tuple[dt.date, int]:
             normalize_window(int(w)) if w else DEFAULT_WINDOW_DAYS)
 
 
+def worklist_filters(spark: SparkSession) -> dict:
+    """The worklist's filters as the session conf names them; none by default."""
+    def get(name: str, default: str | None = None) -> str | None:
+        return spark.conf.get(f"cohortlens.{name}", default)
+
+    return {"search": get("search"), "subject": get("subject"),
+            "only_contacted": get("only_contacted", "false").lower() == "true",
+            "min_tickets": int(get("min_tickets", "0"))}
+
+
+def worklist_page(spark: SparkSession) -> int:
+    return int(spark.conf.get("cohortlens.page", "1"))
+
+
 def tables(spark: SparkSession, source_dir: str) -> Tables:
     return read_tables(spark, source_dir)
 
@@ -77,16 +93,19 @@ def contact_subjects(spark, source_dir) -> DataFrame:
 
 
 def contract_worklist_page(spark, source_dir) -> DataFrame:
-    return cohort.contract_worklist_page(tables(spark, source_dir), *params(spark))
+    return cohort.contract_worklist_page(tables(spark, source_dir), *params(spark),
+                                         **worklist_filters(spark), page=worklist_page(spark))
 
 
 def worklist_count(spark, source_dir) -> DataFrame:
-    return cohort.worklist_count(tables(spark, source_dir), *params(spark))
+    return cohort.worklist_count(tables(spark, source_dir), *params(spark),
+                                 **worklist_filters(spark), page=worklist_page(spark))
 
 
 def customer_timeline(spark, source_dir) -> DataFrame:
+    customer = spark.conf.get("cohortlens.customer_id", str(DEFAULT_TIMELINE_CUSTOMER))
     return cohort.customer_timeline(tables(spark, source_dir), *params(spark),
-                                    customer_id=DEFAULT_TIMELINE_CUSTOMER)
+                                    customer_id=int(customer))
 
 
 def weekly_contact_trend(spark, source_dir) -> DataFrame:
@@ -319,23 +338,25 @@ def upcoming_contact_load(spark, source_dir) -> DataFrame:
 # --- Exports -----------------------------------------------------------------------------------
 
 def worklist_export_csv(spark, source_dir) -> DataFrame:
-    """The unfiltered worklist written as spreadsheet CSV; returns its rows.
+    """The worklist written as spreadsheet CSV; returns its rows.
 
     The rows are range-partitioned in worklist order and every part file is a complete CSV
     (mark, header, rows), so the export is written in parallel and read back in part order.
     """
     from cohortlens.sources.writers import write_csv
 
-    rows = cohort.worklist_export_rows(tables(spark, source_dir), *params(spark))
+    rows = cohort.worklist_export_rows(tables(spark, source_dir), *params(spark),
+                                       **worklist_filters(spark))
     write_csv(rows, f"{lake_root(spark, source_dir)}/exports/worklist_csv",
               headers=EXPORT_HEADERS)
     return rows
 
 
 def worklist_export_json(spark, source_dir) -> DataFrame:
-    """The unfiltered worklist written as JSON lines; returns its records."""
+    """The worklist written as JSON lines; returns its records."""
     from cohortlens.sources.writers import write_json
 
-    rows = cohort.worklist_export_records(tables(spark, source_dir), *params(spark))
+    rows = cohort.worklist_export_records(tables(spark, source_dir), *params(spark),
+                                          **worklist_filters(spark))
     write_json(rows, f"{lake_root(spark, source_dir)}/exports/worklist_json")
     return rows

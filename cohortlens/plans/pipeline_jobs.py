@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.functions import month_start
-from cohortlens.model import EXPORT_HEADERS, SCHEMAS, WINDOWS, Tables
+from cohortlens.model import EXPORT_HEADERS, FOLLOWUP_DAYS, SCHEMAS, WINDOWS, Tables
 from cohortlens.operators.households import connected_households
-from cohortlens.operators.tickets import current_tickets
 from cohortlens.plans import audit_reports as audit
 from cohortlens.plans import churn_models
 from cohortlens.plans import churn_reports as churn
@@ -27,7 +26,6 @@ from cohortlens.plans.history_reports import HISTORY_COLUMNS, followup_history_r
 from cohortlens.plans.jobs import params, tables
 from cohortlens.sources.lake import (
     TicketState,
-    VersionedTable,
     lake_root,
     land_tables,
     pull_ticket_changes,
@@ -105,34 +103,54 @@ def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- Full-history fact table -------------------------------------------------------------------
 
+def _stored_history(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path).select(*HISTORY_COLUMNS)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def refresh_followup_history(spark: SparkSession, t: Tables, path: str,
                              state: TicketState) -> DataFrame:
     """Builds or refreshes the follow-up history table, partitioned by activation month.
 
-    The ticket extract is merged into ``state``; only activation months of customers whose
-    current tickets changed are recomputed and overwritten (dynamic partition overwrite), so
-    the table equals a full rebuild. The first run builds every month.
+    Recomputed and overwritten are the activation months of contracts that were added, changed or
+    dropped (also through their customer) and of contracts whose follow-up period holds a ticket
+    that differs from ``state``. The table then equals a full rebuild, which only a change of the
+    subjects' texts needs. The first run builds every month.
     """
-    prior = state.last_commit()
-    new_current = current_tickets(t.tickets)
-    if prior is None:
-        months = None
-    else:
-        old = state.read()
-        cols = SCHEMAS["tickets"].fieldNames()
-        changed = new_current.select(*cols).exceptAll(old.select(*cols)).unionByName(
-            old.select(*cols).exceptAll(new_current.select(*cols)))
-        customers = changed.select("customer_id").distinct()
-        months = [r.m for r in (t.contracts.join(customers, "customer_id", "left_semi")
-                                .where(F.col("activation_date").isNotNull())
-                                .select(month_start("activation_date").alias("m"))
-                                .distinct().collect())]
-    if months != []:
+    rows = followup_history_rows(t)
+    stored = _stored_history(spark, path, rows.schema)
+    cols = ["contract_id", "customer_id", "activation_date", "activation_month", "kind",
+            "cancel_date", "neighborhood"]
+    before, now = stored.select(*cols), rows.select(*cols)
+    touched = now.exceptAll(before).unionByName(before.exceptAll(now)).select("activation_month")
+    if state.last_commit() is not None:
+        old, new = (x.select(*SCHEMAS["tickets"].fieldNames())
+                    for x in (state.read(), state.merged(t.tickets)))
+        days = (new.exceptAll(old).unionByName(old.exceptAll(new))
+                .select(F.col("customer_id").alias("_customer"),
+                        F.to_date("created_at").alias("_created")).distinct())
+        reached = ((F.col("customer_id") == F.col("_customer"))
+                   & F.col("_created").between(
+                       F.col("activation_date"),
+                       F.date_add("activation_date", FOLLOWUP_DAYS - 1)))
+        touched = touched.unionByName(now.join(days, reached, "left_semi")
+                                      .select("activation_month"))
+    months = [r.activation_month for r in touched.distinct().collect()]
+    # A month without contracts has no rows that could replace its old ones.
+    emptied = before.select("activation_month").distinct().join(
+        now.select("activation_month").distinct(), "activation_month", "left_anti")
+    rebuild = state.last_commit() is None or emptied.limit(1).count() > 0
+    if months or rebuild:
         merged = t.replace(tickets=state.merged(t.tickets), tickets_current=True)
-        write_partitioned(followup_history_rows(merged, months), path, ["activation_month"])
+        write_partitioned(followup_history_rows(merged, None if rebuild else months), path,
+                          ["activation_month"], whole_table=rebuild)
     # Recorded last: a run that stops before this point is repeated from the same difference.
     state.upsert(t.tickets, note="history refresh")
-    return spark.read.parquet(path).select(*HISTORY_COLUMNS)
+    return _stored_history(spark, path, rows.schema)
 
 
 def followup_history_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -275,13 +293,16 @@ def daily_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- Incremental extract -----------------------------------------------------------------------
 
 def ticket_change_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    """First run of the incremental extract (no previous mark): every distinct ticket row,
-    merged into a fresh ticket state whose commit records the new high-water mark."""
-    root = lake_root(spark, source_dir)
-    run = VersionedTable(spark, f"{root}/change_extract_runs", SCHEMAS["tickets"])
-    state = TicketState(spark, f"{root}/change_extract/run={run.next_version()}")
-    rows, _ = pull_ticket_changes(spark, tables(spark, source_dir).tickets, state, since=None)
-    run.write(rows.limit(0), run.next_version(), note="run")
+    """Ticket rows changed since a high-water mark, merged into the standing ticket state.
+
+    ``cohortlens.changes_since`` in the session conf is the mark: a timestamp, or ``last`` for the
+    one that the run before recorded. Without it every distinct row is extracted.
+    """
+    since = spark.conf.get("cohortlens.changes_since", None)
+    state = TicketState(spark, f"{lake_root(spark, source_dir)}/change_extract")
+    rows, _ = pull_ticket_changes(
+        spark, tables(spark, source_dir).tickets, state, use_recorded_mark=since == "last",
+        since=dt.datetime.fromisoformat(since) if since and since != "last" else None)
     return rows
 
 

@@ -41,8 +41,11 @@ def write_csv(df: DataFrame, path: str, headers: Sequence[str] | None = None,
      .csv(path))
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
+                      whole_table: bool = False) -> None:
     """Parquet table partitioned by ``partition_by``; only the partitions present in ``df`` are
-    replaced (dynamic partition overwrite), other partitions stay untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    replaced (dynamic partition overwrite), other partitions stay untouched unless the
+    ``whole_table`` is to be replaced."""
+    (df.write.mode("overwrite")
+     .option("partitionOverwriteMode", "static" if whole_table else "dynamic")
      .partitionBy(*partition_by).parquet(path))

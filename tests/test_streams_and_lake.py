@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.model import SCHEMAS, TABLE_NAMES
 from cohortlens.operators.tickets import current_tickets
-from cohortlens.plans import pipeline_jobs
+from cohortlens.plans import jobs, pipeline_jobs
 from cohortlens.plans.common import cohort_frames
 from cohortlens.plans.history_reports import followup_history_rows
 from cohortlens.sources.lake import (
@@ -20,6 +20,7 @@ from cohortlens.sources.lake import (
     pull_ticket_changes,
 )
 from cohortlens.sources.tables import read_tables
+from cohortlens.sources.writers import write_partitioned
 from cohortlens.streaming.followup_stream import (
     FollowupSinks,
     apply_batch,
@@ -127,6 +128,40 @@ def test_followup_history_incremental_equals_rebuild(spark, small, scratch_dir):
     assert same(got, followup_history_rows(small))
 
 
+def test_followup_history_follows_contracts_and_rewrites_only_their_months(
+        spark, small, scratch_dir, monkeypatch):
+    path = os.path.join(scratch_dir, "history")
+    state = TicketState(spark, os.path.join(scratch_dir, "state"))
+    written = []
+
+    def noted(df, *args, **kwargs):
+        written.append({r[0] for r in df.select("activation_month").distinct().collect()})
+        write_partitioned(df, *args, **kwargs)
+
+    monkeypatch.setattr(pipeline_jobs, "write_partitioned", noted)
+    rows = pipeline_jobs.refresh_followup_history(spark, small, path, state)
+    last, one = (rows.orderBy(order, "contract_id").first()
+                 for order in (F.desc("activation_month"), "activation_month"))
+    changed = small.replace(contracts=small.contracts.withColumn("cancel_date", F.when(
+        F.col("contract_id") == one.contract_id, F.lit(dt.date(2025, 12, 30))).otherwise(F.col("cancel_date"))))
+    got = pipeline_jobs.refresh_followup_history(spark, changed, path, state)
+    assert written[1:] == [{one.activation_month}]
+    assert same(got, followup_history_rows(changed))
+    fewer = changed.replace(contracts=changed.contracts.where(
+        F.col("activation_date") < F.lit(last.activation_month)))
+    assert same(pipeline_jobs.refresh_followup_history(spark, fewer, path, state), followup_history_rows(fewer))
+
+
+def test_change_extract_from_the_recorded_mark(spark, data_dir):
+    source = os.path.join(data_dir, "sf0.001")
+    everything = pipeline_jobs.ticket_change_extract(spark, source).count()
+    spark.conf.set("cohortlens.changes_since", "last")
+    try:
+        assert everything > 0 == pipeline_jobs.ticket_change_extract(spark, source).count()
+    finally:
+        spark.conf.unset("cohortlens.changes_since")
+
+
 def test_report_snapshots_replace_only_their_date(spark, small, scratch_dir):
     a, b = dt.date(2025, 12, 31), dt.date(2025, 6, 30)
     pipeline_jobs.write_report_snapshots(spark, small, a, scratch_dir)
@@ -207,3 +242,16 @@ def test_backfill_and_quality_report_are_written(spark, data_dir):
     days = pipeline_jobs.kpi_history_backfill(spark, source)
     assert days.count() == days.select("as_of").distinct().count() == 92
     assert days.inputFiles() and pipeline_jobs.source_quality_checks(spark, source).inputFiles()
+
+
+def test_filtered_page_count_and_export_agree(spark, data_dir):
+    source = os.path.join(data_dir, "sf0.001")
+    spark.conf.set("cohortlens.min_tickets", "2")
+    try:
+        total = jobs.worklist_count(spark, source).first().total
+        page = jobs.contract_worklist_page(spark, source).count()
+        export = jobs.worklist_export_json(spark, source).count()
+    finally:
+        spark.conf.unset("cohortlens.min_tickets")
+    assert 0 < total == export < jobs.worklist_count(spark, source).first().total
+    assert page == min(total, 25)
