@@ -5,7 +5,8 @@ training document is a query. Terms are pairs of neighbouring words. A match mus
 of the score that the item gives itself, and that threshold is what makes the search cheap: a
 passage whose terms' greatest possible scores don't add up to it is passed over without looking
 at any item, and WAND skips items and whole blocks of postings by the same kind of bound. What is
-found is then verified: enough of the item's question and enough of its answer must be there.
+found is then verified: enough of the item's question and enough of its answer must be there, or
+nearly all of the item.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ from cohortlens.llm.text_arrays import byte_span_hashes, lower_ascii, slices, sp
 THRESHOLD = 0.5
 QUESTION_SHARE = 0.6
 ANSWER_SHARE = 0.5
+WHOLE_SHARE = 0.9
+# One changed word takes two pairs, which can be most of a shorter answer.
+JUDGED_ANSWER = 4
+SHORT_ANSWER_WHOLE_SHARE = 0.75
 POSTING_BLOCK = 32
 ITEM_BYTES_AT_ONCE = 16 << 20
 _SATURATION, _LENGTH_WEIGHT = 1.2, 0.75
@@ -141,9 +146,12 @@ class ItemIndex:
             a, b = int(start[p]), int(stop[p])
             terms = set(pair[a:b][known[a:b]].tolist())
             for item, score in self.search(sorted(terms), THRESHOLD):
+                question, answer = self.question[item], self.answer[item]
                 shares = [len(part & terms) / len(part) if part else 1.0
-                          for part in (self.question[item], self.answer[item])]
-                if shares[0] >= QUESTION_SHARE and shares[1] >= ANSWER_SHARE:
+                          for part in (question, answer, question | answer)]
+                whole = shares.pop()
+                most = WHOLE_SHARE if len(answer) >= JUDGED_ANSWER else SHORT_ANSWER_WHOLE_SHARE
+                if whole >= most or shares[0] >= QUESTION_SHARE and shares[1] >= ANSWER_SHARE:
                     yield int(owner[p]), item, score, *shares, a - int(begin[owner[p]])
 
 

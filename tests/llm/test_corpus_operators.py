@@ -178,6 +178,20 @@ def test_benchmark_items_are_found_whole_and_edited(spark, nothing):
     assert decontamination.clean_documents(nothing, bench).count() == 0
 
 
+def test_nearly_whole_benchmark_items_are_found_without_their_last_words(spark):
+    draw = random.Random(12)
+    items = [(n, f"{_sentence(draw, 40)}. {_sentence(draw, n)}.") for n in (1, 2, 3, 4)]
+    around = _sentence(draw, 200)
+    cut = [(n, f"{around} {text.rsplit(' ', 1)[0]}") for n, text in items]
+    changed = [(10 + n, f"{text.rsplit(' ', n)[0]} other {around}") for n, text in items]
+    partly = [(20 + n, f"{around} {' '.join(text.split()[:26])}") for n, text in items]  # too little of the item
+    docs = spark.createDataFrame(cut + changed + partly, "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.contaminated_passages(docs, bench).collect()}
+    assert found == {(k + n, n) for n, _ in items for k in (0, 10)}
+    assert {r[0] for r in decontamination.clean_documents(docs, bench).collect()} == {d for d, _ in partly}
+
+
 def test_wand_equals_scoring_every_item():
     draw = random.Random(4)
     texts = [" ".join(draw.choices("abcdefgh", k=12)) for _ in range(150)]
