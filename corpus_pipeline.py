@@ -22,10 +22,16 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
-    groups = shingle_join.near_duplicate_groups(docs)
-    copies = stored(groups.where("component_id != doc_id").select("doc_id"), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates: that of the smallest ``doc_id``, nulls last.
+
+    Rows are told apart by a key of their own, as ids can be missing, repeated or shared.
+    """
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = shingle_join.near_duplicate_groups(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(keyed.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = stored(members.groupBy("component_id").agg(first).select("first._row"), "first-of-group")
+    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
