@@ -15,10 +15,14 @@ from cohortlens.llm.stored import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in some language; null texts and those without letters go."""
+    """Documents whose text is in some language; null texts and those without letters go.
+
+    The predicted language removes nothing: there may be no labels to learn from, and a label may
+    itself be called ``und``.
+    """
     model = language_id.fit(docs.select("doc_id", "text", "lang"))
-    found = language_id.with_language(docs, model, into="_lang", score="_score")
-    return found.where(F.col("_lang") != language_id.UNKNOWN).select(*docs.columns)
+    written = docs.where(F.col("text").rlike(r"\p{L}"))
+    return language_id.with_language(written, model, into="_lang", score="_score").select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

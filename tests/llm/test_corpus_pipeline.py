@@ -24,3 +24,11 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     assert found.columns == docs.columns
     wanted = [rows[0], rows[3], rows[5], rows[6], rows[8], rows[11]]
     assert sorted(map(tuple, found.collect()), key=str) == sorted(wanted, key=str)
+
+
+def test_texts_with_letters_stay_whatever_their_label(spark):
+    texts = [_text("ka"), _text("lo"), "É", "中", None, "", " \n", "12 34 !"]
+    for labels in ([None], ["und"], ["und", "en"]):
+        rows = [(i, t, "a", labels[i % len(labels)]) for i, t in enumerate(texts)]
+        found = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, SCHEMA), "")
+        assert sorted(map(tuple, found.collect()), key=str) == rows[:4]
