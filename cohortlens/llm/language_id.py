@@ -7,7 +7,8 @@ one with the largest expected share of its words.
 
 The sums run over many texts at once: word sequences are cut into lanes of equal length, the
 product of each lane's transfer matrices links the lanes of one text, and all lanes then advance
-together.
+together. With many languages these products would cost more than they save, and the lanes of a text
+are linked by walking through them.
 """
 
 from __future__ import annotations
@@ -20,12 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.text_arrays import byte_span_hashes, lower_ascii, slices, text_bytes, word_bounds
+from cohortlens.llm.text_arrays import SLICE_BYTES, byte_span_hashes, lower_ascii, slices, text_bytes, word_bounds
 
 UNKNOWN = "und"
 TABLE_BITS = 16
 LANE = 64
 SEGMENT = 32
+FEW_LABELS = 16
+AT_ONCE = 1 << 23  # numbers in an array that grows with words and labels
 
 
 @dataclass
@@ -65,6 +68,15 @@ def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return features, first, text
 
 
+def word_scores(weights: np.ndarray, features: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Each word's sum of weights per label."""
+    ends = np.append(first, len(features))
+    cuts = np.searchsorted(first, np.arange(0, len(features), max(1, AT_ONCE // weights.shape[1])))
+    cuts = np.unique(np.append(cuts, len(first))).tolist()
+    return np.concatenate([np.add.reduceat(weights[features[ends[a]:ends[b]]], first[a:b] - first[a], 0)
+                           for a, b in zip(cuts, cuts[1:])])
+
+
 def _scaled(x: np.ndarray, axes: tuple[int, ...]) -> np.ndarray:
     return x / x.max(axes, keepdims=True)
 
@@ -87,7 +99,17 @@ def word_probabilities(scores: np.ndarray, text: np.ndarray, transitions: np.nda
 
     entry = np.full((lanes.sum(), labels), 1 / labels)
     leave = np.ones_like(entry)
-    if lanes.max() > 1:
+    if lanes.max() > 1 and labels > FEW_LABELS:
+        for k in range(1, lanes.max()):
+            at = first[lanes > k] + k
+            back = (first + lanes - 1 - k)[lanes > k]
+            into, out_of = entry[at - 1], leave[back + 1]
+            for t in range(LANE):
+                into = _scaled((into @ move) * emit[t, at - 1], (1,))
+                u = LANE - 1 - t
+                out_of = np.where(real[u, back + 1][:, None], _scaled((emit[u, back + 1] * out_of) @ move.T, (1,)), out_of)
+            entry[at], leave[back] = into, out_of
+    elif lanes.max() > 1:
         product = np.broadcast_to(np.eye(labels), (lanes.sum(), labels, labels))
         for t in range(LANE):
             ahead = _scaled((product @ move) * emit[t][:, None], (1, 2))
@@ -110,9 +132,8 @@ def word_probabilities(scores: np.ndarray, text: np.ndarray, transitions: np.nda
         out[t] = ahead[t] * now
         before = ahead[t - 1] if t else entry
         behind = emit[t] * now
-        joint = before[:, :, None] * move * behind[:, None]
-        total = joint.sum((1, 2))
-        pairs += (joint / total[:, None, None])[real[t]].sum(0)
+        total = ((before @ move) * behind).sum(1)
+        pairs += move * ((before * (real[t] / total)[:, None]).T @ behind)
         now = np.where(real[t][:, None], _scaled(behind @ move.T, (1,)), now)
     found = out[step, lane]
     return found / found.sum(1, keepdims=True), pairs
@@ -123,7 +144,7 @@ def train(texts: list[str], langs: list[str], sequences: int = 2500, rounds: int
     """Fit the field by gradient steps on its conditional likelihood.
 
     Training sequences join two runs of words drawn from anywhere in two random texts, so the
-    transitions see both staying in a language and switching.
+    transitions see both staying in a language and switching. There are at least 25 for each language.
     """
     labels = sorted(set(langs))
     model = Model(labels, np.zeros((1 << TABLE_BITS, len(labels))), np.zeros((len(labels),) * 2))
@@ -132,48 +153,56 @@ def train(texts: list[str], langs: list[str], sequences: int = 2500, rounds: int
     usable = [i for i, w in enumerate(words) if w]
     if len(labels) < 2 or not usable:
         return model
-    by_label = [[i for i in usable if langs[i] == lang] for lang in labels]
-    by_label = [group for group in by_label if group]
+    by_label = {lang: [] for lang in labels}
+    for i in usable:
+        by_label[langs[i]].append(i)
+    by_label = [group for group in by_label.values() if group]
+    number = {lang: k for k, lang in enumerate(labels)}
     joined, truth = [], []
-    for _ in range(sequences):
-        parts = []
+    for _ in range(max(sequences, 25 * len(by_label))):
+        parts, spoken = [], []
         for group in draw.integers(0, len(by_label), 2):
             chosen = by_label[group][draw.integers(len(by_label[group]))]
             at = draw.integers(0, max(1, len(words[chosen]) - SEGMENT + 1))
             part = words[chosen][at:at + SEGMENT]
             parts += part
-            truth += [labels.index(langs[chosen])] * len(part)
+            spoken += [number[langs[chosen]]] * len(part)
         joined.append(" ".join(parts))
-    features, first, text = word_features(pa.array(joined))
-    truth = np.array(truth)[:len(first)]
-    owner = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(features))))
-    follows = text[1:] == text[:-1]
+        truth.append(spoken)
     seen = np.zeros_like(model.transitions)
-    np.add.at(seen, (truth[:-1][follows], truth[1:][follows]), 1)
-    begin = np.append(True, ~follows)
-    actual = np.eye(len(labels))[truth]
+    runs = []
+    step = max(1, AT_ONCE // (2 * SEGMENT * len(labels)))
+    for k in range(0, len(joined), step):
+        features, first, text = word_features(pa.array(joined[k:k + step]))
+        right = np.array([x for spoken in truth[k:k + step] for x in spoken])
+        follows = text[1:] == text[:-1]
+        np.add.at(seen, (right[:-1][follows], right[1:][follows]), 1)
+        runs.append((features, first, text, right, np.append(True, ~follows)))
     memory, moved = np.full(model.weights.shape, 1e-6), np.full(seen.shape, 1e-6)
     for _ in range(rounds):
-        scores = np.add.reduceat(model.weights[features], first, 0)
-        found, pairs = word_probabilities(scores, text, model.transitions)
-        pairs -= found[begin].sum(0) / len(labels)  # the step into a text's first word
-        error = actual - found
-        slope = np.stack([np.bincount(features, error[owner, k], 1 << TABLE_BITS)
-                          for k in range(len(labels))], 1) - 0.05 * model.weights
+        pull, turn = np.zeros(model.weights.shape[::-1]), seen - 0.05 * model.transitions
+        for features, first, text, right, begin in runs:
+            found, pairs = word_probabilities(word_scores(model.weights, features, first), text, model.transitions)
+            turn -= pairs - found[begin].sum(0) / len(labels)  # without the step into a text's first word
+            error = -found
+            error[np.arange(len(right)), right] += 1
+            width = np.diff(np.append(first, len(features)))
+            for k in range(len(labels)):
+                pull[k] += np.bincount(features, np.repeat(error[:, k], width), 1 << TABLE_BITS)
+        slope = pull.T - 0.05 * model.weights
         memory += slope**2
         model.weights += 0.3 * slope / np.sqrt(memory)
-        turn = seen - pairs - 0.05 * model.transitions
         moved += turn**2
         model.transitions += 0.3 * turn / np.sqrt(moved)
     return model
 
 
-def fit(labelled: DataFrame, documents_per_language: int = 400, most_languages: int = 100) -> Model:
+def fit(labelled: DataFrame, documents_per_language: int = 400) -> Model:
     """Train on a sample of ``labelled`` (doc_id, text, lang), of about ``documents_per_language``
-    whole documents of each of the ``most_languages`` most frequent languages. The sample is drawn
-    by a hash of the id, so reruns agree; rows without text or language are left out."""
+    whole documents of every language that occurs. The sample is drawn by a hash of the id, so reruns
+    agree; rows without text or language are left out."""
     rows = labelled.where("lang is not null and text is not null")
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages)
+    counts = rows.groupBy("lang").count()
     share = F.lit(float(documents_per_language)) / F.col("count")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     sample = (rows.join(F.broadcast(counts), "lang").where(draw < share)
@@ -191,17 +220,17 @@ def with_language(docs: DataFrame, model: Model, text: str = "text", into: str =
     docs = docs.drop(into, score)
     schema = docs.withColumn(into, F.lit("")).withColumn(score, F.lit(0.0)).schema
     # 2**TABLE_BITS weights a language
-    shared = docs.sparkSession.sparkContext.broadcast((model.labels, model.weights, model.transitions))
+    shared = docs.sparkSession.sparkContext.broadcast((model.labels, model.weights.astype(np.float32), model.transitions))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Model(*shared.value)
-        weights = model.weights.astype(np.float32)
+        room = SLICE_BYTES * FEW_LABELS // max(FEW_LABELS, len(model.labels))
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, room):
                 features, first, owner = word_features(part.column(text))
                 share = np.zeros((len(part), max(1, len(model.labels))))
                 if len(first) and model.labels:
-                    scores = np.add.reduceat(weights[features], first, 0).astype(np.float64)
+                    scores = word_scores(model.weights, features, first).astype(np.float64)
                     found, _ = word_probabilities(scores, owner, model.transitions)
                     share = np.stack([np.bincount(owner, f, len(part)) for f in found.T], 1)
                     share /= np.maximum(1, np.bincount(owner, minlength=len(part)))[:, None]

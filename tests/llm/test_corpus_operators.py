@@ -236,7 +236,20 @@ def test_languages_of_held_out_and_mixed_texts(spark, nothing):
     assert language_id.with_language(nothing, language_id.fit(nothing)).count() == 0
 
 
-def test_forward_backward_equals_all_labellings(monkeypatch):
+def test_every_language_that_occurs_is_learned(spark):
+    draw = random.Random(13)
+    sound = {f"x{i:03}": [f"{chr(97 + i % 26)}{chr(97 + i // 26)}{c}" for c in "aeiou"] for i in range(110)}
+    say = lambda lang: " ".join("".join(draw.choices(sound[lang], k=2)) for _ in range(6))
+    rows = [(i, say(lang), lang) for i, lang in enumerate([*list(sound) * 6, *list(sound)[:100]])]
+    model = language_id.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    tests = [(i, say(lang)) for i, lang in enumerate(sound)]
+    found = language_id.with_language(spark.createDataFrame(tests, "doc_id long, text string"), model).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == dict(enumerate(sound))
+
+
+@pytest.mark.parametrize("few", [16, 1])
+def test_forward_backward_equals_all_labellings(monkeypatch, few):
+    monkeypatch.setattr(language_id, "FEW_LABELS", few)
     monkeypatch.setattr(language_id, "LANE", 3)  # several lanes in one text
     draw = np.random.default_rng(0)
     scores, move = draw.normal(size=(7, 2)), draw.normal(size=(2, 2))
