@@ -224,7 +224,7 @@ def with_language(docs: DataFrame, model: Model, text: str = "text", into: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Model(*shared.value)
-        room = SLICE_BYTES * FEW_LABELS // max(FEW_LABELS, len(model.labels))
+        room = SLICE_BYTES // 4 * FEW_LABELS // max(FEW_LABELS, len(model.labels))
         for batch in batches:
             for part in slices(batch, text, room):
                 features, first, owner = word_features(part.column(text))
