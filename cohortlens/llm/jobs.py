@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import chat_roles, curve_sharding, decontamination, language_id, personal_data, repeated_passages, shingle_join, source_mixing, token_counts, vector_search
+from cohortlens.llm import (bpe_codec, chat_roles, curve_sharding, decontamination, importance_sampling, language_id,
+                            personal_data, repeated_passages, shingle_join, source_mixing, token_alignment, token_counts,
+                            vector_search)
 
 CONTEXT_TOKENS = 512
 
@@ -16,11 +18,15 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds one training context."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     counted = token_counts.with_token_counts(
-        docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+        docs, _tokenizer("byte_bpe_50k.json"))
     return counted.select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
@@ -94,3 +100,25 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def chat_turns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every recorded turn with its repaired role and its piece of the chat template."""
     return chat_roles.repaired_turns(_table(spark, source_dir, "conversations"))
+
+
+def benchmark_like_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark."""
+    return importance_sampling.resampled_documents(
+        _table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a piece model line up in every document."""
+    return token_alignment.alignment_strength(
+        _table(spark, source_dir, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+
+
+def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    vocabulary = _tokenizer("byte_bpe_50k.json")
+    encoded = bpe_codec.with_token_ids(_table(spark, source_dir, "documents").select("doc_id", "text"), vocabulary)
+    decoded = bpe_codec.with_decoded_text(encoded.select("doc_id", "ids"), vocabulary)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -123,7 +123,7 @@ class TokenCounter:
     MAX_STATES = 150_000
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]]):
-        code = _byte_characters()
+        code = byte_characters()
         number = {bytes([b]): b for b in range(256)}
         self.rank: dict[int, int] = {}
         self.parts: list[tuple[int, int, int]] = [(-1, 0, 0)] * 256
@@ -206,7 +206,7 @@ class TokenCounter:
         return total
 
 
-def _byte_characters() -> dict[str, int]:
+def byte_characters() -> dict[str, int]:
     """Byte behind each printable character of a byte-level vocabulary file."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
