@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.stored import stored
+from cohortlens.llm.stored import stored, unused_name
 
 BLOCK = 4096
 LANDING = 12
@@ -126,11 +126,12 @@ def balanced_copies(docs: DataFrame, seed: int = 7, block: int = BLOCK, **rule)
     """How often each document is taken: (doc_id, source, size, source_size, target, copies).
 
     ``docs`` has ``doc_id``, ``source`` and ``size``; rows that share both keys count as one
-    document. Further arguments go to ``source_targets``. Reruns over the same documents agree.
+    document. Further arguments go to ``source_targets``. Reruns over the same documents agree. A source
+    without words has target 0, and its documents are never taken.
     """
     docs = stored(docs.groupBy("doc_id", "source").agg(F.sum("size").alias("size")), "document-words")
     targets = stored(source_targets(docs, **rule), "source-targets")
-    rate = F.coalesce(F.col("target") / F.col("source_size"), F.lit(0.0))
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     right = targets.withColumnRenamed("source", "_source")
     rows = (docs.join(right, docs["source"].eqNullSafe(right["_source"])).drop("_source")
             .withColumn("copies", F.floor(rate + _SURE).cast("long"))
@@ -159,10 +160,13 @@ def balanced_copies(docs: DataFrame, seed: int = 7, block: int = BLOCK, **rule)
 
 
 def mixed_documents(docs: DataFrame, **rule) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as it is taken (possibly never)."""
+    """The mix itself: each row of ``docs`` as often as it is taken (possibly never), with its columns as
+    they are. Null and blank texts have no words; rows that share ``doc_id`` and ``source`` count as one
+    document and are taken together."""
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     copies = (balanced_copies(sized, **rule).where("copies > 0")
               .select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "copies"))
     match = docs["doc_id"].eqNullSafe(copies["_id"]) & docs["source"].eqNullSafe(copies["_source"])
-    times = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_time")
-    return docs.join(copies, match).select(*[docs[c] for c in docs.columns], times).drop("_time")
+    time = unused_name(docs, "_time")
+    times = F.explode(F.sequence(F.lit(1), copies["copies"])).alias(time)
+    return docs.join(copies, match).select(*[docs[c] for c in docs.columns], times).drop(time)

@@ -9,6 +9,14 @@ from pyspark.sql import DataFrame
 from cohortlens.sources.lake import checkpoint_dir
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has such a column (in any case of letters)."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder under ``spark.checkpoint.dir`` and read it back.
 
