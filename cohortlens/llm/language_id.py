@@ -29,6 +29,7 @@ LANE = 64
 SEGMENT = 32
 FEW_LABELS = 16
 AT_ONCE = 1 << 23  # numbers in an array that grows with words and labels
+SAMPLED_WORDS = 2000
 
 
 @dataclass
@@ -199,14 +200,18 @@ def train(texts: list[str], langs: list[str], sequences: int = 2500, rounds: int
 
 def fit(labelled: DataFrame, documents_per_language: int = 400) -> Model:
     """Train on a sample of ``labelled`` (doc_id, text, lang), of about ``documents_per_language``
-    whole documents of every language that occurs. The sample is drawn by a hash of the id, so reruns
-    agree; rows without text or language are left out."""
+    documents of every language that occurs. The sample is drawn by a hash of the id, so reruns agree;
+    rows without text or language are left out. Of a document with more than SAMPLED_WORDS words a run of
+    so many is taken, from a place that the hash names."""
     rows = labelled.where("lang is not null and text is not null")
     counts = rows.groupBy("lang").count()
     share = F.lit(float(documents_per_language)) / F.col("count")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    words = F.split("text", r"\s+")
+    start = F.floor(F.greatest(F.lit(0), F.size(words) - SAMPLED_WORDS) * F.pmod(draw * 1009, F.lit(1.0))) + 1
+    text = F.when(F.size(words) > SAMPLED_WORDS, F.array_join(F.slice(words, start.cast("int"), SAMPLED_WORDS), " "))
     sample = (rows.join(F.broadcast(counts), "lang").where(draw < share)
-              .select("doc_id", "text", "lang").toPandas().sort_values(["lang", "doc_id", "text"]))
+              .select("doc_id", F.coalesce(text, "text").alias("text"), "lang").toPandas().sort_values(["lang", "doc_id", "text"]))
     return train(sample["text"].tolist(), sample["lang"].tolist())
 
 
@@ -225,8 +230,9 @@ def with_language(docs: DataFrame, model: Model, text: str = "text", into: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Model(*shared.value)
         room = SLICE_BYTES // 4 * FEW_LABELS // max(FEW_LABELS, len(model.labels))
+        most_texts = max(1, AT_ONCE // (4 * LANE * max(1, len(model.labels))))  # each has a lane at least
         for batch in batches:
-            for part in slices(batch, text, room):
+            for part in (s.slice(k, most_texts) for s in slices(batch, text, room) for k in range(0, len(s), most_texts)):
                 features, first, owner = word_features(part.column(text))
                 share = np.zeros((len(part), max(1, len(model.labels))))
                 if len(first) and model.labels:
