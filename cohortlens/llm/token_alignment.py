@@ -30,7 +30,8 @@ from cohortlens.llm.stored import stored
 from cohortlens.llm.text_arrays import slices
 
 BLOCK_BYTES = 32 << 20
-MAX_REMEMBERED = 4_000_000
+SLICE_BYTES = 1 << 20
+MAX_REMEMBERED = 100_000
 _SPACE_AFTER_BLANK = re.compile(r"\s |^ ")
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_shared"]
 
@@ -196,7 +197,7 @@ def aligned_texts(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> Da
 
         numbers = np.empty(0, np.int32)  # of the sorted pairs
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, max_bytes=SLICE_BYTES):
                 groups, counts, pairs = aligner.align(part.column("text").to_pylist())
                 order = np.argsort(known)
                 found, back, held = np.unique(pairs, return_inverse=True, return_counts=True)
@@ -216,8 +217,8 @@ def aligned_texts(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> Da
                 if size > BLOCK_BYTES:
                     yield pair_rows()
                     block, known, times, size = block + 1, known[:0], times[:0], 0
-                    if len(aligner.pairs) > MAX_REMEMBERED:
-                        aligner.forget()
+                if len(aligner.groups) > MAX_REMEMBERED:
+                    aligner.forget()
         yield pair_rows()
 
     return docs.select("doc_id", "text").mapInArrow(run, _ALIGNED_SQL)
