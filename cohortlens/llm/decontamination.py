@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.text_arrays import byte_span_hashes, lower_ascii, slices, span_hashes, text_bytes, word_bounds
+from cohortlens.llm.text_arrays import (SLICE_BYTES, byte_span_hashes, lower_ascii, slices, span_hashes, text_bytes,
+                                        word_bounds)
 
 THRESHOLD = 0.5
 QUESTION_SHARE = 0.6
@@ -191,7 +192,7 @@ def _search_batches(docs: DataFrame, ids: list[int], texts: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = ItemIndex(*shared.value)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, max_bytes=SLICE_BYTES // 2):
                 rows = list(index.matches(part.column("text")))
                 if rows:
                     row, item, *values = zip(*rows)
@@ -212,7 +213,7 @@ def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             index = ItemIndex(list(range(len(shared.value))), shared.value)
             for batch in batches:
-                for part in slices(batch):
+                for part in slices(batch, max_bytes=SLICE_BYTES // 2):
                     keep = np.ones(len(part), bool)
                     keep[[m[0] for m in index.matches(part.column("text"))]] = False
                     yield part.filter(pa.array(keep))

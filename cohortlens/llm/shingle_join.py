@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.components import components
 from cohortlens.llm.stored import stored
-from cohortlens.llm.text_arrays import (byte_span_hashes, lower_ascii, mix, slices, span_hashes,
+from cohortlens.llm.text_arrays import (SLICE_BYTES, byte_span_hashes, lower_ascii, mix, slices, span_hashes,
                                         text_bytes, word_bounds)
 
 WORDS = 5
@@ -81,7 +81,7 @@ def set_profiles(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             gathered = []
-            for part in slices(batch):
+            for part in slices(batch, max_bytes=SLICE_BYTES // 2):
                 shingle, owner = shingle_sets(part.column("text"))
                 size = np.bincount(owner, minlength=len(part))
                 gathered.append(shingle)
@@ -125,7 +125,7 @@ def _leading_columns(docs: DataFrame, common: np.ndarray, blocks: int, detail: i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, place = late.value
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, max_bytes=SLICE_BYTES // 2):
                 shingle, owner = shingle_sets(part.column("text"))
                 if not len(shingle):
                     continue
@@ -317,7 +317,7 @@ def _texts_of(docs: DataFrame, sets: DataFrame, signatures: DataFrame) -> DataFr
 def _with_signature(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, max_bytes=SLICE_BYTES // 2):
                 shingle, owner = shingle_sets(part.column("text"))
                 signature = _set_signatures(shingle, np.bincount(owner, minlength=len(part)))
                 yield pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), part.column("text")],
@@ -332,7 +332,7 @@ def _checked(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, max_bytes=SLICE_BYTES // 2):
                 shingle, owner = shingle_sets(part.column("text"))
                 size = np.bincount(owner, minlength=len(part))
                 end = np.cumsum(size)
