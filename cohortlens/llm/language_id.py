@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from cohortlens.llm.text_arrays import SLICE_BYTES, byte_span_hashes, lower_ascii, slices, text_bytes, word_bounds
 
@@ -28,7 +29,7 @@ TABLE_BITS = 16
 LANE = 64
 SEGMENT = 32
 FEW_LABELS = 16
-AT_ONCE = 1 << 23  # numbers in an array that grows with words and labels
+AT_ONCE = 1 << 21  # numbers in an array that grows with words and labels
 SAMPLED_WORDS = 2000
 
 
@@ -211,8 +212,23 @@ def fit(labelled: DataFrame, documents_per_language: int = 400) -> Model:
     start = F.floor(F.greatest(F.lit(0), F.size(words) - SAMPLED_WORDS) * F.pmod(draw * 1009, F.lit(1.0))) + 1
     text = F.when(F.size(words) > SAMPLED_WORDS, F.array_join(F.slice(words, start.cast("int"), SAMPLED_WORDS), " "))
     sample = (rows.join(F.broadcast(counts), "lang").where(draw < share)
-              .select("doc_id", F.coalesce(text, "text").alias("text"), "lang").toPandas().sort_values(["lang", "doc_id", "text"]))
-    return train(sample["text"].tolist(), sample["lang"].tolist())
+              .select("doc_id", F.coalesce(text, "text").alias("text"), "lang"))
+
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = pa.Table.from_batches(parts, drawn).sort_by([(name, "ascending") for name in ("lang", "doc_id", "text")])
+        model = train(part["text"].to_pylist(), part["lang"].to_pylist())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([model.labels], pa.list_(pa.string())), *(pa.array([x.tobytes()]) for x in (model.weights, model.transitions))],
+            names=["labels", "weights", "transitions"])
+
+    drawn = to_arrow_schema(sample.schema)
+    # The bounded sample meets in one task, which leaves the submitting process its memory.
+    made = sample.repartition(1).mapInArrow(run, "labels array<string>, weights binary, transitions binary").first()
+    labels = list(made["labels"]) if made else []
+    if not labels:
+        return train([], [])
+    weights, transitions = (np.frombuffer(made[name]).reshape(-1, len(labels)) for name in ("weights", "transitions"))
+    return Model(labels, weights, transitions)
 
 
 def with_language(docs: DataFrame, model: Model, text: str = "text", into: str = "lang_pred",
