@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions import fold, month_start, no_date, safe_rate
 from cohortlens.model import (
     CHURN_LOOKBACK_DAYS,
+    UNKNOWN_CHANNEL,
     Period,
     Tables,
     as_date,
@@ -169,3 +170,24 @@ def churn_by_first_contact_channel(t: Tables, as_of) -> DataFrame:
            .drop("_key"))
     return _rates(out, "contracts", "churned", "churn_pct").orderBy(F.desc("contracts"),
                                                                     "channel")
+
+
+def fair_installer_comparison(t: Tables, terms: DataFrame, plans: DataFrame, as_of, weight: float = 10
+                              ) -> DataFrame:
+    """Each installer's past-year cancellations against what their contracts' plans lead one to expect.
+
+    ``adjusted_ratio`` is 1 for an average installer and higher for a worse one; ``weight`` pulls those
+    with few contracts towards 1. Contracts are first added up per plan and installer.
+    """
+    cohort = churn_cohort(t.contracts, t.customers, t.work_orders, churn_period(as_date(as_of)))
+    installer = latest_installer(t.work_orders, t.subjects, t.employees).where("known")
+    rows = (cohort.withColumn("churned", churned()).join(terms.select("contract_id", "plan_id"), "contract_id", "left")
+            .join(plans, "plan_id", "left").join(installer.select("customer_id", "technician"), "customer_id", "left"))
+    counted = (rows.groupBy(fold(F.coalesce("plan", F.lit(UNKNOWN_CHANNEL))).alias("_plan"), "technician")
+               .agg(F.count("*").alias("contracts"), F.count_if("churned").alias("churned")))
+    rates = counted.groupBy("_plan").agg((F.sum("churned") / F.sum("contracts")).alias("_rate"))
+    out = (counted.where("technician is not null").join(rates, "_plan").groupBy(fold("technician").alias("_key"))
+           .agg(F.min("technician").alias("technician"), F.sum("contracts").alias("contracts"),
+                F.sum("churned").alias("churned"), F.sum(F.col("contracts") * F.col("_rate")).alias("expected")))
+    return out.select("technician", "contracts", "churned", "expected",
+                      ((F.col("churned") + weight) / (F.col("expected") + weight)).alias("adjusted_ratio"))

@@ -163,9 +163,13 @@ def kpi_summary(t: Tables, as_of, window_days) -> DataFrame:
     """
     d, w, cur = _period(as_of, window_days)
     both = Period(previous_period(d, w).start, cur.end)
-    frames = cohort_frames(t, both)
-    rollup = frames.rollup.withColumn("is_current", F.col("activation_date") >= F.lit(cur.start))
-    return kpi_from_rollup(rollup, w)
+    return kpi_of_window(cohort_frames(t, both).rollup, cur, w)
+
+
+def kpi_of_window(rollup: DataFrame, current: Period, window_days: int) -> DataFrame:
+    """Headline figures from a rollup of exactly the current cohort and the one before it."""
+    return kpi_from_rollup(
+        rollup.withColumn("is_current", F.col("activation_date") >= F.lit(current.start)), window_days)
 
 
 def contact_target(t: Tables, as_of, window_days, target_pct: float) -> DataFrame:
@@ -187,14 +191,21 @@ def contact_target(t: Tables, as_of, window_days, target_pct: float) -> DataFram
 def top_contact_reasons(t: Tables, as_of, window_days, k: int = 12) -> DataFrame:
     """The ``k`` subjects (folded) with the most follow-up tickets."""
     _, _, p = _period(as_of, window_days)
-    counts = count_by_label(cohort_frames(t, p).pairs, "subject")
+    return top_reasons_of(cohort_frames(t, p).pairs, k)
+
+
+def top_reasons_of(pairs: DataFrame, k: int = 12) -> DataFrame:
+    counts = count_by_label(pairs, "subject")
     return top_k(counts, k, [F.desc("ticket_count"), F.asc("subject")])
 
 
 def first_contact_distribution(t: Tables, as_of, window_days) -> DataFrame:
     """Customers' activation days by days to first contact, in six buckets."""
     _, _, p = _period(as_of, window_days)
-    pairs = cohort_frames(t, p).pairs
+    return first_contact_delays_of(cohort_frames(t, p).pairs)
+
+
+def first_contact_delays_of(pairs: DataFrame) -> DataFrame:
     groups = (pairs.groupBy("customer_id", "activation_date")
               .agg(F.min("created_at").alias("first_contact_at"))
               .select(days_between("activation_date", "first_contact_at").alias("days")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import days_between, fold, iso_year_week, month_start
@@ -27,6 +27,8 @@ from cohortlens.plans.common import cohort_frames, eligible
 QUANTILE_ACCURACY = 10000
 # Relative standard deviation of the distinct-customer estimate.
 DISTINCT_RSD = 0.01
+# Weeks that a day's tickets are compared with.
+EARLIER_WEEKS = 26
 
 HISTORY_COLUMNS = ["contract_id", "customer_id", "activation_date", "activation_month", "kind",
                    "cancel_date", "neighborhood", "ticket_count", "first_contact_at",
@@ -182,3 +184,37 @@ def kpi_history_backfill(spark: SparkSession, t: Tables, start, end, window_days
             .select("as_of", "window_days",
                     *[c for c in KPI_COLUMNS if c != "window_days"])
             .orderBy("as_of"))
+
+
+def _median(values: Column) -> Column:
+    """Median of an array of EARLIER_WEEKS numbers: the mean of the two middle ones."""
+    middle = F.slice(F.array_sort(values), EARLIER_WEEKS // 2, 2)
+    return (middle[0] + middle[1]) / 2
+
+
+def unusual_intake_days(t: Tables, least_spread: float = 1, most_spreads: float = 6) -> DataFrame:
+    """Tickets per day, for each subject and for all (subject NULL), against the same weekday before.
+
+    A day is unusual if it lies more than ``most_spreads`` spreads above the median of the EARLIER_WEEKS
+    weeks before it; the spread is their median distance from that median. Medians keep earlier peaks
+    from hiding later ones. Tickets are counted first, so the calendar only meets one row per subject.
+    """
+    per_day = (eligible(t).groupBy(F.to_date("created_at").alias("day"), fold("subject").alias("_key"))
+               .agg(F.count("*").alias("tickets"), F.min("subject").alias("subject")))
+    every = per_day.groupBy("day").agg(F.sum("tickets").alias("tickets"))
+    counts = per_day.unionByName(every, allowMissingColumns=True)
+    groups = counts.groupBy("_key").agg(F.min("subject").alias("subject"))
+    # The span is a single row, so this join adds columns, not rows.
+    span = counts.agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+    grid = (groups.crossJoin(F.broadcast(span)).where("_first is not null")
+            .select("_key", "subject", F.explode(F.sequence("_first", "_last")).alias("day")))
+    other = counts.select(F.col("_key").alias("_other"), F.col("day").alias("_day"), "tickets")
+    daily = (grid.join(other, (F.col("day") == F.col("_day")) & F.col("_key").eqNullSafe(F.col("_other")), "left")
+             .fillna(0, ["tickets"]))
+    earlier = (Window.partitionBy("_key", F.dayofweek("day")).orderBy("day").rowsBetween(-EARLIER_WEEKS, -1))
+    rows = (daily.withColumn("_past", F.collect_list("tickets").over(earlier))
+            .where(F.size("_past") == EARLIER_WEEKS).withColumn("expected", _median(F.col("_past"))))
+    apart = F.transform("_past", lambda n: F.abs(n - F.col("expected")))
+    return (rows.withColumn("spread", F.greatest(_median(apart), F.lit(float(least_spread))))
+            .select("day", "subject", "tickets", "expected", "spread",
+                    (F.col("tickets") > F.col("expected") + most_spreads * F.col("spread")).alias("unusual")))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.model import EXPORT_HEADERS, Tables, as_date, normalize_window
 from cohortlens.plans import audit_reports as audit
+from cohortlens.plans import churn_hazard
 from cohortlens.plans import churn_reports as churn
 from cohortlens.plans import cohort_reports as cohort
 from cohortlens.plans import history_reports as history
@@ -335,6 +336,19 @@ def upcoming_contact_load(spark, source_dir) -> DataFrame:
     return revenue.upcoming_contact_load(tables(spark, source_dir), params(spark)[0])
 
 
+def fair_installer_comparison(spark, source_dir) -> DataFrame:
+    details = [read_table(spark, source_dir, n) for n in ("contract_terms", "plans")]
+    return churn.fair_installer_comparison(tables(spark, source_dir), *details, params(spark)[0])
+
+
+def unusual_intake_days(spark, source_dir) -> DataFrame:
+    return history.unusual_intake_days(tables(spark, source_dir))
+
+
+def contact_churn_hazard(spark, source_dir) -> DataFrame:
+    return churn_hazard.contact_churn_hazard(tables(spark, source_dir), params(spark)[0])
+
+
 # --- Exports -----------------------------------------------------------------------------------
 
 def worklist_export_csv(spark, source_dir) -> DataFrame:

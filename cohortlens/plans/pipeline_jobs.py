@@ -15,13 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.model import EXPORT_HEADERS, FOLLOWUP_DAYS, SCHEMAS, WINDOWS, Tables
+from cohortlens.model import (
+    EXPORT_HEADERS,
+    FOLLOWUP_DAYS,
+    SCHEMAS,
+    WINDOWS,
+    Period,
+    Tables,
+    current_period,
+    previous_period,
+)
+from cohortlens.operators.cohorts import activation_in
+from cohortlens.operators.followup import contract_rollup
 from cohortlens.operators.households import connected_households
 from cohortlens.plans import audit_reports as audit
 from cohortlens.plans import churn_models
 from cohortlens.plans import churn_reports as churn
 from cohortlens.plans import cohort_reports as cohort
 from cohortlens.plans import jobs
+from cohortlens.plans.anonymous import anonymous_contracts
+from cohortlens.plans.common import cohort_frames
 from cohortlens.plans.history_reports import HISTORY_COLUMNS, followup_history_rows
 from cohortlens.plans.jobs import params, tables
 from cohortlens.sources.lake import (
@@ -33,6 +46,7 @@ from cohortlens.sources.lake import (
 )
 from cohortlens.sources.tables import check_columns
 from cohortlens.sources.writers import write_csv, write_json, write_partitioned
+from cohortlens.streaming.overdue_stream import OverdueSinks, run_overdue_stream, status_log_stream
 from cohortlens.streaming.followup_stream import (
     FollowupSinks,
     run_followup_stream,
@@ -165,13 +179,34 @@ def followup_history_table(spark: SparkSession, source_dir: str) -> DataFrame:
 def write_report_snapshots(spark: SparkSession, t: Tables, as_of: dt.date, root: str
                            ) -> DataFrame:
     """Headline, reasons and first-contact reports of every window for one reporting date,
-    replacing only that date's partitions."""
+    replacing only that date's partitions.
+
+    Tickets are merged and matched once, for the widest window and the cohort before it. The pairs and
+    the contracts with their contact figures are stored for the date, and every report is a filter on
+    activation dates over these two small tables.
+    """
+    widest = Period(previous_period(as_of, max(WINDOWS)).start, as_of)
+    frames = cohort_frames(t, widest)
+    day = F.lit(as_of).alias("as_of")
+
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` stored as this date's partition, even if there are none, and read again."""
+        path = f"{root}/snapshots/{name}/as_of={as_of.isoformat()}"
+        rows.write.mode("overwrite").parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    pairs = kept(frames.pairs.select("contract_id", "customer_id", "activation_date", "ticket_id", "subject",
+                                     "created_at"), "followup_pairs")
+    contracts = frames.cohort.select("contract_id", "customer_id", "activation_date", "kind")
+    rollup = kept(contract_rollup(contracts, pairs), "contract_contacts")
     kpis = reasons = dist = None
     for w in WINDOWS:
-        tag = [F.lit(as_of).alias("as_of"), F.lit(w).cast("long").alias("window_days")]
-        k = cohort.kpi_summary(t, as_of, w).drop("window_days").select(*tag, "*")
-        r = cohort.top_contact_reasons(t, as_of, w).select(*tag, "*")
-        d = cohort.first_contact_distribution(t, as_of, w).select(*tag, "*")
+        tag = [day, F.lit(w).cast("long").alias("window_days")]
+        now = current_period(as_of, w)
+        both = activation_in(Period(previous_period(as_of, w).start, as_of))
+        k = cohort.kpi_of_window(rollup.where(both), now, w).drop("window_days").select(*tag, "*")
+        r = cohort.top_reasons_of(pairs.where(activation_in(now))).select(*tag, "*")
+        d = cohort.first_contact_delays_of(pairs.where(activation_in(now))).select(*tag, "*")
         kpis = k if kpis is None else kpis.unionByName(k)
         reasons = r if reasons is None else reasons.unionByName(r)
         dist = d if dist is None else dist.unionByName(d)
@@ -308,16 +343,26 @@ def ticket_change_extract(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- Streams -----------------------------------------------------------------------------------
 
+def _stream_root(spark: SparkSession, source_dir: str, name: str, patterns: list[str]) -> str:
+    """Folder of a stream's tables and progress for the files of ``patterns`` as they are now.
+
+    A stream never reads a file name twice, so an extract that was replaced under the same names
+    gets a folder of its own.
+    """
+    files = spark.read.format("binaryFile").load(patterns).select("modificationTime", "length")
+    newest, size = files.agg(F.max(F.unix_micros("modificationTime")), F.sum("length")).first()
+    return f"{lake_root(spark, source_dir)}/{name}/extract={newest}-{size}"
+
+
 def _stream_sinks(spark: SparkSession, source_dir: str) -> FollowupSinks:
     """Runs (or resumes) the follow-up stream over the ticket extract until it is consumed.
 
-    A stream never reads a file name twice, so an extract that was replaced under the same names
-    gets sinks and progress of its own.
+    Changed contracts, customers or lookups start it anew, as they decide which pairs earlier
+    tickets form.
     """
     pattern = f"{source_dir.rstrip('/')}/{TICKETS_PATTERN}"
-    files = spark.read.format("binaryFile").load(pattern).select("modificationTime", "length")
-    newest, size = files.agg(F.max(F.unix_micros("modificationTime")), F.sum("length")).first()
-    root = f"{lake_root(spark, source_dir)}/stream/extract={newest}-{size}"
+    others = [f"{source_dir.rstrip('/')}/{name}.parque[t]" for name in ("contracts", "customers", "subjects", "channels")]
+    root = _stream_root(spark, source_dir, "stream", [pattern, *others])
     t = tables(spark, source_dir)
     query = run_followup_stream(spark, ticket_stream(spark, pattern), t, root)
     query.awaitTermination()
@@ -345,6 +390,25 @@ def daily_ticket_intake_stream(spark: SparkSession, source_dir: str) -> DataFram
     return _stream_sinks(spark, source_dir).intake.read()
 
 
+def overdue_ticket_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets that nobody closed within a day, after the whole status log has streamed in."""
+    pattern = f"{source_dir.rstrip('/')}/ticket_status_log.parque[t]"
+    root = _stream_root(spark, source_dir, "overdue_tickets", [pattern])
+    log = status_log_stream(spark, pattern)
+    run_overdue_stream(spark, log, root).awaitTermination()
+    return OverdueSinks.at(spark, root).overdue()
+
+
+# --- Data for others ---------------------------------------------------------------------------
+
+def anonymous_contract_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The contract history without anything that points to a customer, written for publication."""
+    path = f"{lake_root(spark, source_dir)}/published/contract_history"
+    rows = anonymous_contracts(tables(spark, source_dir))
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 # --- Households and models ---------------------------------------------------------------------
 
 def shared_phone_account_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -443,6 +443,31 @@ SELECT min(technician) AS technician, CAST(count(*) AS BIGINT) AS contracts,
   {_rate('count(*) FILTER (WHERE churned)', 'count(*)')} AS churn_pct
 FROM l GROUP BY {_fold('technician')}"""
 
+FAIR_INSTALLER_COMPARISON_SQL = f""", r AS (
+  SELECT k.churned, {_fold("coalesce(p.plan, 'Não informado')")} AS plan, i.technician
+  FROM churn_cohort k LEFT JOIN contract_terms t ON t.contract_id = k.contract_id
+  LEFT JOIN plans p ON p.plan_id = t.plan_id LEFT JOIN known_installer i ON i.customer_id = k.customer_id),
+rate AS (SELECT plan, CAST(count(*) FILTER (WHERE churned) AS DOUBLE) / count(*) AS rate FROM r GROUP BY plan),
+s AS (SELECT min(technician) AS technician, count(*) AS contracts, count(*) FILTER (WHERE churned) AS churned,
+        sum(rate) AS expected
+      FROM r JOIN rate ON rate.plan = r.plan WHERE technician IS NOT NULL GROUP BY {_fold('technician')})
+SELECT *, (churned + 10) / (expected + 10) AS adjusted_ratio FROM s"""
+
+UNUSUAL_INTAKE_DAYS_SQL = """, g AS (
+  SELECT CAST(created_at AS DATE) AS day, fsubject AS k, subject FROM elig
+  UNION ALL SELECT CAST(created_at AS DATE), NULL, NULL FROM elig),
+names AS (SELECT k, min(subject) AS subject FROM g GROUP BY k),
+days AS (SELECT CAST(unnest(generate_series(CAST(min(day) AS TIMESTAMP), CAST(max(day) AS TIMESTAMP),
+                                            INTERVAL 1 DAY)) AS DATE) AS day FROM g),
+c AS (SELECT d.day, n.k, n.subject, count(g.day) AS tickets FROM days d CROSS JOIN names n
+      LEFT JOIN g ON g.day = d.day AND g.k IS NOT DISTINCT FROM n.k GROUP BY d.day, n.k, n.subject),
+p AS (SELECT a.day, a.k, a.subject, a.tickets, b.tickets AS past FROM c a JOIN c b ON a.k IS NOT DISTINCT FROM b.k
+      AND b.day < a.day AND b.day >= a.day - 182 AND (a.day - b.day) % 7 = 0),
+e AS (SELECT day, k, median(past) AS expected FROM p GROUP BY day, k HAVING count(*) = 26),
+s AS (SELECT p.day, p.subject, p.tickets, e.expected, greatest(median(abs(p.past - e.expected)), 1.0) AS spread
+      FROM p JOIN e ON e.day = p.day AND e.k IS NOT DISTINCT FROM p.k GROUP BY ALL)
+SELECT *, tickets > expected + 6 * spread AS unusual FROM s"""
+
 CHURN_EXCLUSION_AUDIT_SQL = """, o AS (
   SELECT customer_id, CAST(opened_at AS DATE) AS d, count(*) AS orders FROM work_orders
   WHERE subject_id = 313 GROUP BY 1, 2)
@@ -639,6 +664,8 @@ REFERENCE_QUERIES = {
     "churn_by_activation_month": CHURN_BY_ACTIVATION_MONTH_SQL,
     "churn_by_neighborhood": CHURN_BY_NEIGHBORHOOD_SQL,
     "churn_by_installer": CHURN_BY_INSTALLER_SQL,
+    "fair_installer_comparison": FAIR_INSTALLER_COMPARISON_SQL,
+    "unusual_intake_days": UNUSUAL_INTAKE_DAYS_SQL,
     "churn_exclusion_audit": CHURN_EXCLUSION_AUDIT_SQL,
     "churn_by_first_contact_channel": CHURN_BY_FIRST_CONTACT_CHANNEL_SQL,
     "contact_rate_by_neighborhood": CONTACT_RATE_BY_NEIGHBORHOOD_SQL,

@@ -5,6 +5,7 @@ atomically is kept as numbered versions: version ``n`` is a complete parquet fol
 Spark, and a one-row-per-commit log (also written with Spark) names the versions that finished.
 Readers take the highest committed version. A writer that dies before committing leaves an
 uncommitted folder that the next run overwrites, so re-running any step gives the same table.
+A large table keyed by id is kept in buckets, and a version holds only those that changed.
 Versions that are no longer current are kept; removing them is an operator's retention choice.
 """
 
@@ -13,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import tempfile
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +24,14 @@ from cohortlens.model import SCHEMAS, TABLE_NAMES, Tables
 from cohortlens.operators.tickets import current_tickets
 
 LAKE_CONF = "cohortlens.lake.dir"
+IDS_PER_BUCKET = 2_000_000
 
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("high_water_mark", T.TimestampNTZType()),
     T.StructField("note", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("buckets", T.ArrayType(T.LongType())),
 ])
 
 
@@ -105,8 +109,12 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self._version_path(version))
+        return self._commit(version, high_water_mark, note)
+
+    def _commit(self, version: int, high_water_mark: dt.datetime | None, note: str,
+                buckets: Sequence[int] | None = None) -> int:
         commit = self.spark.createDataFrame(
-            [(int(version), high_water_mark, note, dt.datetime.now(dt.timezone.utc))],
+            [(int(version), high_water_mark, note, dt.datetime.now(dt.timezone.utc), buckets)],
             LOG_SCHEMA)
         commit.coalesce(1).write.mode("append").json(self._log_path)
         return version
@@ -116,35 +124,84 @@ class VersionedTable:
         return 0 if last is None else int(last.version) + 1
 
 
-class TicketState(VersionedTable):
-    """The current ticket state: one row per ticket id, its latest version.
+class BucketedTable(VersionedTable):
+    """A table with one row per id, replaced bucket by bucket.
 
-    Upserts merge by the same rule as :func:`current_tickets` (greater ``updated_at`` wins, NULL
-    lowest, repeats change nothing), which is idempotent and order-independent: applying an
-    extract twice, or an older version after a newer one, leaves the state unchanged.
+    A bucket is a range of ids, so new ids, which rise with time, touch few of them. A version holds
+    only the buckets that it changed and its commit names them; readers take the newest one of each.
+    ``merge`` reduces rows to one per id and must not depend on their order or on repeats, so applying
+    changes again, late or in another split gives the same table.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, f"{root.rstrip('/')}/ticket_state", SCHEMAS["tickets"])
-
-    def merged(self, changes: DataFrame, before: int | None = None) -> DataFrame:
-        return current_tickets(self.read(before).unionByName(changes.select(*self.schema.names)))
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, sort_by: str,
+                 merge: Callable[[DataFrame], DataFrame], ids_per_bucket: int = IDS_PER_BUCKET):
+        super().__init__(spark, path, schema)
+        self.key, self.sort_by, self.merge = key, sort_by, merge
+        self.bucket = F.floor(F.col(key) / ids_per_bucket).cast("long")
+
+    def _newest(self, before: int | None = None) -> dict[int, int]:
+        """The version that holds each bucket's current rows."""
+        log = self.log() if before is None else self.log().where(F.col("version") < before)
+        rows = (log.select("version", F.explode("buckets").alias("bucket"))
+                .groupBy("bucket").agg(F.max("version").alias("version")))
+        return {r.bucket: r.version for r in rows.collect()}
+
+    def read(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The table as of the latest version (below ``before`` if given), or some buckets of it."""
+        paths = [f"{self._version_path(v)}/bucket={b}" for b, v in self._newest(before).items()
+                 if buckets is None or b in buckets]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _changed_buckets(self, incoming: DataFrame, version: int) -> set[int]:
+        """Buckets in which merging ``incoming`` (one row per id) changes or adds a row."""
+        reached = {r[0] for r in incoming.select(self.bucket).distinct().collect()}
+        known = reached & self._newest(version).keys()
+        if not known:
+            return reached
+        some = incoming.where(self.bucket.isin(*known))
+        old = self.read(version, known).join(some.select(self.key), self.key, "left_semi").select(*self.schema.names)
+        differing = self.merge(old.unionByName(some)).subtract(old)
+        return reached - known | {r[0] for r in differing.select(self.bucket).distinct().collect()}
 
     def upsert(self, changes: DataFrame, version: int | None = None,
                high_water_mark: dt.datetime | None = None, note: str = "upsert") -> int:
         v = self.next_version() if version is None else int(version)
-        # Clustered by creation time so later date-bounded reads skip whole row groups.
-        merged = self.merged(changes, before=v).repartitionByRange("created_at")
+        incoming = self.merge(changes.select(*self.schema.names))
+        buckets = self._changed_buckets(incoming, v)
+        if buckets:
+            rows = self.merge(self.read(v, buckets).unionByName(incoming.where(self.bucket.isin(*buckets))))
+            # Sorted within a bucket, so that reads bounded by that column skip row groups.
+            (rows.withColumn("bucket", self.bucket).repartitionByRange("bucket", self.sort_by)
+             .sortWithinPartitions("bucket", self.sort_by)
+             .write.mode("overwrite").partitionBy("bucket").parquet(self._version_path(v)))
         if high_water_mark is None:  # an upsert without a mark keeps the one before
             last = self.last_commit(before=v)
             high_water_mark = None if last is None else last.high_water_mark
-        return self.write(merged, v, high_water_mark, note)
+        return self._commit(v, high_water_mark, note, sorted(buckets))
 
-    def high_water_mark(self) -> dt.datetime | None:
-        last = self.last_commit()
+    def high_water_mark(self, before: int | None = None) -> dt.datetime | None:
+        last = self.last_commit(before)
         return None if last is None else last.high_water_mark
 
 
+class TicketState(BucketedTable):
+    """The current ticket state: one row per ticket id, its latest version.
+
+    Upserts merge by the same rule as :func:`current_tickets` (greater ``updated_at`` wins, NULL
+    lowest, repeats change nothing), which is idempotent and order-independent: applying an
+    extract twice, or an older version after a newer one, leaves the state unchanged.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, ids_per_bucket: int = IDS_PER_BUCKET):
+        super().__init__(spark, f"{root.rstrip('/')}/ticket_state", SCHEMAS["tickets"], "ticket_id",
+                         "created_at", current_tickets, ids_per_bucket)
+
+    def merged(self, changes: DataFrame, before: int | None = None) -> DataFrame:
+        return current_tickets(self.read(before).unionByName(changes.select(*self.schema.names)))
+
+
 def land_tables(spark: SparkSession, tables: Tables, root: str) -> DataFrame:
     """Writes each table unchanged as a typed parquet table under ``root/raw``, replacing the
     previous load, and reports rows read and rows written per table.

@@ -59,6 +59,11 @@ _PARTITION_KEYS = {
 }
 
 
+def id_range_query(table: str, key: str) -> str:
+    """Subquery for the lowest and highest id of a database table."""
+    return f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}) id_range"
+
+
 def read_jdbc_tables(
     spark: SparkSession,
     url: str,
@@ -69,21 +74,22 @@ def read_jdbc_tables(
 ) -> Tables:
     """The seven tables read from the operational database over JDBC.
 
-    Large tables are read in ``num_partitions`` parallel id ranges when ``bounds`` gives their
-    (lowest, highest) id; the lookups are read in one go. Filters applied later are pushed to
+    Large tables are read in ``num_partitions`` parallel id ranges between their lowest and highest
+    id, which the database is asked for unless ``bounds`` gives them; the lookups are read in one go.
+    Rows outside given bounds are read too, by the first and last range. Filters applied later are pushed to
     the database by Spark. Parallel range reads do not share one database snapshot.
     """
     props = {"preferTimestampNTZ": "true", **(properties or {})}
     names = {**SOURCE_TABLES, **(table_names or {})}
     frames = {}
     for name in TABLE_NAMES:
-        reader = spark.read.format("jdbc").option("url", url).option("dbtable", names[name])
-        for k, v in props.items():
-            reader = reader.option(k, v)
+        source = {"url": url, **props}
         key = _PARTITION_KEYS.get(name)
-        if key and bounds and name in bounds:
-            lo, hi = bounds[name]
-            reader = (reader.option("partitionColumn", key).option("lowerBound", str(lo))
-                      .option("upperBound", str(hi)).option("numPartitions", str(num_partitions)))
-        frames[name] = conform(reader.load(), name)
+        if key:
+            low, high = (bounds or {}).get(name) or (
+                spark.read.format("jdbc").options(**source, dbtable=id_range_query(names[name], key)).load().first())
+            if low is not None:  # an empty table has no range
+                source |= {"partitionColumn": key, "lowerBound": str(low), "upperBound": str(high),
+                           "numPartitions": str(num_partitions)}
+        frames[name] = conform(spark.read.format("jdbc").options(**source, dbtable=names[name]).load(), name)
     return Tables(**frames)

@@ -131,8 +131,8 @@ def apply_batch(batch: DataFrame, batch_id: int, t: Tables, sinks: FollowupSinks
     cohort = history_cohort(t)
     prev_state = sinks.state.read(before=v)
     changed = current_tickets(batch.select(*SCHEMAS["tickets"].fieldNames()))
-    new_state = current_tickets(prev_state.unionByName(changed)).persist()
-    sinks.state.write(new_state.repartitionByRange("created_at"), v, note="stream")
+    sinks.state.upsert(changed, v, note="stream")
+    new_state = sinks.state.read(before=v + 1)
 
     touched = changed.select("ticket_id").distinct()
     prev_pairs = sinks.pairs.read(before=v)
@@ -167,7 +167,6 @@ def apply_batch(batch: DataFrame, batch_id: int, t: Tables, sinks: FollowupSinks
         intake = (sinks.intake.read(before=v).join(days, "created_date", "left_anti")
                   .unionByName(recount))
     sinks.intake.write(intake, v, note="stream")
-    new_state.unpersist()
     new_pairs.unpersist()
 
 
