@@ -468,6 +468,24 @@ s AS (SELECT p.day, p.subject, p.tickets, e.expected, greatest(median(abs(p.past
       FROM p JOIN e ON e.day = p.day AND e.k IS NOT DISTINCT FROM p.k GROUP BY ALL)
 SELECT *, tickets > expected + 6 * spread AS unusual FROM s"""
 
+OVERDUE_TICKET_STREAM_SQL = """, s AS (
+  SELECT ticket_id, min(changed_at) AS opened_at, min(changed_at) + INTERVAL 24 HOUR AS due_at,
+    min(changed_at) FILTER (WHERE status IN ('F', 'C')) AS closed_at
+  FROM ticket_status_log GROUP BY ticket_id)
+SELECT * FROM s WHERE closed_at > due_at
+  OR (closed_at IS NULL AND due_at < (SELECT max(changed_at) FROM ticket_status_log))"""
+
+ANONYMOUS_CONTRACT_DATASET_SQL = f""", l AS (
+  SELECT *, CAST(date_trunc('quarter', activation_date) AS DATE) AS activation_quarter,
+    {_NEIGHBORHOOD_LABEL} AS label FROM hist_rollup),
+n AS (SELECT *, min(label) OVER (PARTITION BY {_fold('label')}) AS place,
+        count(*) OVER (PARTITION BY activation_quarter, kind, {_fold('label')}) AS n FROM l),
+m AS (SELECT * REPLACE (CASE WHEN n >= 5 THEN place END AS neighborhood) FROM n),
+k AS (SELECT *, count(*) OVER (PARTITION BY activation_quarter, kind, neighborhood) AS left_over FROM m)
+SELECT activation_quarter, kind, neighborhood, least(ticket_count, 5) AS ticket_count, days_to_first,
+  coalesce(cancel_date <> DATE '0001-01-01' AND cancel_date > activation_date, false) AS churned
+FROM k WHERE left_over >= 5"""
+
 CHURN_EXCLUSION_AUDIT_SQL = """, o AS (
   SELECT customer_id, CAST(opened_at AS DATE) AS d, count(*) AS orders FROM work_orders
   WHERE subject_id = 313 GROUP BY 1, 2)
@@ -666,6 +684,8 @@ REFERENCE_QUERIES = {
     "churn_by_installer": CHURN_BY_INSTALLER_SQL,
     "fair_installer_comparison": FAIR_INSTALLER_COMPARISON_SQL,
     "unusual_intake_days": UNUSUAL_INTAKE_DAYS_SQL,
+    "overdue_ticket_stream": OVERDUE_TICKET_STREAM_SQL,
+    "anonymous_contract_dataset": ANONYMOUS_CONTRACT_DATASET_SQL,
     "churn_exclusion_audit": CHURN_EXCLUSION_AUDIT_SQL,
     "churn_by_first_contact_channel": CHURN_BY_FIRST_CONTACT_CHANNEL_SQL,
     "contact_rate_by_neighborhood": CONTACT_RATE_BY_NEIGHBORHOOD_SQL,

@@ -13,10 +13,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.model import DETAIL_SCHEMAS, SCHEMAS, WINDOWS
+from cohortlens.model import DETAIL_SCHEMAS, SCHEMAS, TABLE_NAMES, WINDOWS
 from cohortlens.operators.tickets import current_tickets
 from cohortlens.plans import cohort_reports, pipeline_jobs
 from cohortlens.plans.anonymous import anonymous_contracts
+from cohortlens.plans.history_reports import followup_history_rows
 from cohortlens.sources.lake import TicketState
 from cohortlens.sources.tables import id_range_query, read_tables
 from cohortlens.streaming.overdue_stream import OverdueSinks, apply_log_batch, run_overdue_stream, status_log_stream
@@ -130,3 +131,16 @@ def test_groups_below_k_lose_their_neighbourhood_and_then_leave(spark, small):
 
 def test_id_ranges_are_asked_for_in_one_row():
     assert id_range_query("tickets", "id") == "(SELECT MIN(id) AS low, MAX(id) AS high FROM tickets) id_range"
+
+
+def test_stream_tables_follow_changed_contracts(spark, small, scratch_dir):
+    for name in TABLE_NAMES:
+        getattr(small, name).write.parquet(f"{scratch_dir}/{name}.parquet")
+    first = pipeline_jobs.contact_counts_stream(spark, scratch_dir).agg(F.sum("contracts")).first()[0]
+    twins = small.contracts.withColumn("contract_id", F.col("contract_id") + 10_000_000)
+    twins.write.mode("append").parquet(f"{scratch_dir}/contracts.parquet")
+    counts = pipeline_jobs.contact_counts_stream(spark, scratch_dir)
+    history = followup_history_rows(read_tables(spark, scratch_dir)).groupBy("activation_date").agg(
+        F.count("*"), F.count_if("contacted"), F.sum("ticket_count"))
+    assert rows_of(counts) == rows_of(history)
+    assert counts.agg(F.sum("contracts")).first()[0] == 2 * first
