@@ -19,6 +19,7 @@ long runs of digits or letters cost linear time and no deep recursion.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -53,7 +54,9 @@ CUES = {
     "phone": r"(?i)(?:call|phone|tel|mobile|fax|whatsapp|tel[eé]fono)[^\n]{0,30}$",
 }
 LABELERS = ("pattern", "known", "cue")
+PROPOSAL = "struct<start:int,kind:int,stop:int,pattern:int,known:int,cue:int>"
 CONTEXT = 40
+RUN = 256
 
 
 def _digits(value: Column) -> Column:
@@ -81,16 +84,42 @@ def _valid(kind: str, value: Column) -> Column:
     return n.between(10, 15) if kind == "phone" else F.lit(True)
 
 
+def _scan(items: Column, state: Column, step: Callable[[Column, Column], tuple[Column, Column]], made: str) -> Column:
+    """What ``step`` makes of each item and the state before it, as an array of type ``made``.
+
+    ``step`` returns the next state and the new entry. Appending copies an array, so entries are
+    gathered in runs first; that keeps the time near linear for texts with very many matches.
+    """
+    nothing = F.array().cast(f"array<{made}>").alias("made")
+
+    def whole(array: Column) -> Column:
+        def run(done: Column, first: Column) -> Column:
+            def one(s: Column, item: Column) -> Column:
+                following, entry = step(s["state"], item)
+                return F.struct(following.alias("state"), F.concat(s["made"], F.array(entry)).alias("made"))
+            return F.aggregate(F.slice(array, first, F.lit(RUN)), F.struct(done["state"].alias("state"), nothing), one,
+                               lambda s: F.struct(s["state"].alias("state"), F.concat(done["made"], s["made"]).alias("made")))
+        return F.aggregate(F.sequence(F.lit(1), F.size(array), F.lit(RUN)), F.struct(state.alias("state"), nothing), run,
+                           lambda s: s["made"])
+
+    # The array is bound to a name, or every run would work it out anew.
+    return F.when(F.size(items) > 0, F.get(F.transform(F.array(items), whole), F.lit(0)))
+
+
 def _located(found: Column, between: Column, kind: str) -> Column:
-    """(start, value) of the matches; ``between`` is the text split at them, so that the lengths of
-    all parts before a match give its start in characters. Short numbers are no card proposals."""
-    widths = F.zip_with(between, found, lambda a, b: F.length(a) + F.coalesce(F.length(b), F.lit(0)))
-    places = F.when(F.size(found) > 0, F.sequence(F.lit(0), F.size(found) - 1)).otherwise(F.array().cast("array<int>"))
-    if kind == "card":
-        places = F.filter(places, lambda i: F.length(F.get(found, i)) >= 12)
-    start = lambda i: (F.aggregate(F.slice(widths, F.lit(1), i), F.lit(0), lambda a, b: a + b)
-                       + F.length(F.get(between, i)))
-    return F.transform(places, lambda i: F.struct(start(i).alias("start"), F.get(found, i).alias("value")))
+    """(start, value, before) of the matches; ``between`` is the text split at them, so that the lengths
+    of all parts before a match give its start in characters. ``before`` is the text just before it,
+    back to the match before the last one at most.
+    Short numbers are no card proposals."""
+    widths = F.zip_with(between, found, lambda gap, value: F.struct(F.length(gap).alias("gap"), F.length(value).alias("value")))
+    starts = _scan(F.slice(widths, F.lit(1), F.size(found)), F.lit(0),
+                   lambda at, w: (at + w["gap"] + w["value"], at + w["gap"]), "int")
+    tail = lambda part: F.right(F.coalesce(part, F.lit("")), F.lit(CONTEXT))
+    last = lambda array, i: tail(F.when(i > 0, F.get(array, i - 1)))
+    matches = F.transform(starts, lambda start, i: F.struct(
+        start.alias("start"), F.get(found, i).alias("value"),
+        tail(F.concat(last(between, i), last(found, i), tail(F.get(between, i)))).alias("before")))
+    return F.filter(matches, lambda m: F.length(m["value"]) >= 12) if kind == "card" else matches
 
 
 def proposals(docs: DataFrame) -> DataFrame:
@@ -103,24 +132,23 @@ def proposals(docs: DataFrame) -> DataFrame:
                 for k in KINDS]
     patterns += [("email", "loose", LOOSE["email"], text.rlike(r"(?i)[\[(]at[\])]")),
                  ("phone", "loose", LOOSE["phone"], text.rlike(r"[0-9]{3}[.\x20-][0-9]{4}"))]
-    rows = docs.select("doc_id", text.alias("text"), *[
+    rows = docs.select("doc_id", *[
         F.when(guard, f).alias(f"{name}_{k}_{how}") for k, how, p, guard in patterns
         for name, f in (("found", F.regexp_extract_all(text, F.lit(p), F.lit(0))), ("between", F.split(text, p, -1)))])
-    rows = rows.select("doc_id", "text", *[
+    rows = rows.select("doc_id", *[
         _located(F.col(f"found_{k}_{how}"), F.col(f"between_{k}_{how}"), k).alias(f"{k}_{how}") for k, how, *_ in patterns])
 
     def voted(kind: str, how: str):
         def vote(m: Column) -> Column:
             value, start = m["value"], m["start"]
-            before = F.substring(F.col("text"), F.greatest(F.lit(1), start - CONTEXT + 1), F.least(start, F.lit(CONTEXT)))
             pattern = F.when(_valid(kind, value), 1).otherwise(-1) if how == "strict" else F.lit(0)
             return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"),
                             (start + F.length(value)).alias("stop"), pattern.alias("pattern"),
                             F.when(value.rlike(KNOWN[kind]), 1).otherwise(-1).alias("known"),
-                            F.when(before.rlike(CUES[kind]), 1).otherwise(0).alias("cue"))
+                            F.when(m["before"].rlike(CUES[kind]), 1).otherwise(0).alias("cue"))
         return F.transform(f"{kind}_{how}", vote)
 
-    kind_type = "array<struct<start:int,kind:int,stop:int,pattern:int,known:int,cue:int>>"
+    kind_type = f"array<{PROPOSAL}>"
     parts = [F.coalesce(voted(k, how).cast(kind_type), F.array().cast(kind_type)) for k, how, *_ in patterns]
     return rows.select("doc_id", F.array_sort(F.concat(*parts)).alias("proposals"))
 
@@ -187,12 +215,25 @@ def personal_spans(docs: DataFrame, least: float = 0.5) -> DataFrame:
 
     def taken(p: Column) -> Column:
         score = sum((p[name] * w for name, w in zip(LABELERS, weights)), F.lit(bias))
-        inside = F.exists("base", lambda b: (b["start"] < p["stop"]) & (p["start"] < b["stop"]))
-        return (p["pattern"] == 1) | ((p["pattern"] == 0) & (score >= level) & ~inside)
+        return (p["pattern"] == 1) | ((p["pattern"] == 0) & (score >= level))
+
+    def apart(spans: Column) -> Column:
+        """``spans``, in order, without loose ones that touch a strict one before or behind them."""
+        strict = lambda p: p["pattern"] == 1
+        behind = lambda stop, p: (F.when(strict(p), F.greatest(stop, p["stop"])).otherwise(stop), strict(p) | (p["start"] >= stop))
+        ahead = lambda start, p: (F.when(strict(p), p["start"]).otherwise(start), strict(p) | (p["stop"] <= start))
+
+        def kept(some: Column, edge: int, step: Callable) -> Column:
+            marked = F.zip_with(some, _scan(some, F.lit(edge), step, "boolean"), lambda p, stays: F.when(stays, p))
+            return F.filter(marked, lambda p: p.isNotNull())
+
+        return F.reverse(kept(F.reverse(kept(spans, 0, behind)), 2**31 - 1, ahead))
 
     plain = lambda spans: F.transform(spans, lambda p: F.struct(p["start"].alias("start"), p["kind"].alias("kind"), p["stop"].alias("stop")))
     rows = found.withColumn("base", plain(F.filter("proposals", lambda p: p["pattern"] == 1)))
-    rows = rows.withColumn("spans", plain(F.filter("proposals", taken)))
+    chosen = F.filter("proposals", taken)
+    added = F.exists("proposals", lambda p: p["pattern"] == 0)
+    rows = rows.withColumn("spans", F.when(added, F.coalesce(plain(apart(chosen)), F.slice("base", 1, 0))).otherwise(F.col("base")))
     return rows.select("doc_id", "base", "spans", _spelled(F.col("base")).alias("base_text"),
                        _spelled(F.col("spans")).alias("spans_text"))
 
