@@ -25,7 +25,9 @@ PIVOTS = 32
 BLOCK = 2048
 ANNULUS = 256
 QUERY_BLOCK = 256
-LONGEST = float(1 << 24)
+# Below this length components fit in four bytes, and products of two vectors are exact as doubles.
+SHORT = float(1 << 24)
+NO_SCORE = np.iinfo(np.int64).min
 _BLOCK = "pivot int, near double, far double, norm double, ids binary, vectors binary, distances binary"
 _QUERIES = "query_block long, ids binary, vectors binary, least binary"
 
@@ -33,16 +35,14 @@ _QUERIES = "query_block long, ids binary, vectors binary, least binary"
 def usable_vectors(table: DataFrame, scale: float) -> DataFrame:
     """(vec_id, vector): components as ``floor(scale * x)``.
 
-    Left out are vectors that are null or empty, or hold a null, infinite or NaN component, vectors
-    without id, and those of a scaled length of 2**24 or more, whose products would not be exact.
-    An id that occurs more than once keeps its smallest vector.
+    Left out are vectors that are null or empty, or hold a null, infinite or NaN component, and vectors
+    without id. An id that occurs more than once keeps its smallest vector.
     """
     scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))
-    wrong = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x.cast("double")) > 1e30))
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
+    wrong = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x.cast("double")) == float("inf")))
     return (table.where("vec_id is not null and size(embedding) > 0").where(~wrong)
             .groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-            .select("vec_id", scaled.alias("vector")).where(length < LONGEST))
+            .select("vec_id", scaled.alias("vector")))
 
 
 def choose_pivots(sample: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
@@ -62,6 +62,35 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(square, 0))
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt((vectors**2).sum(1))
+
+
+def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Integer inner products of vectors with whole components.
+
+    They are exact for every pair whose lengths have a product that fits in a long. Beyond that they are
+    rounded as doubles are, and held at the ends of a long.
+    """
+    rough = queries @ vectors.T
+    long_queries, long_vectors = _lengths(queries), _lengths(vectors)
+    if long_queries.max(initial=0) * long_vectors.max(initial=0) < 2.0**52:
+        return np.rint(rough).astype(np.int64)
+    end = 2.0**63 - 1024  # the last double before the end of a long
+    whole = np.clip(queries, -end, end).astype(np.int64) @ np.clip(vectors, -end, end).astype(np.int64).T
+    return np.where(np.outer(long_queries, long_vectors) < end * (1 - 1e-9), whole, np.clip(rough, -end, end).astype(np.int64))
+
+
+def _packed(vectors: np.ndarray) -> bytes:
+    """Rows as four-byte numbers where these hold them exactly, else as eight-byte ones."""
+    return vectors.astype(np.float32 if _lengths(vectors).max(initial=0) < SHORT else np.float64).tobytes()
+
+
+def _unpacked(data: bytes, rows: int, width: int) -> np.ndarray:
+    kind = np.float32 if len(data) == 4 * rows * width else np.float64
+    return np.frombuffer(data, kind).reshape(rows, width).astype(float)
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     flat = column.flatten().to_numpy(zero_copy_only=False)
     return flat.reshape(len(column), -1)
@@ -85,8 +114,8 @@ def _index_blocks(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
             x, ids = _matrix(batch.column("vector")), batch.column("vec_id").to_numpy()
             pivot, distance = batch.column("pivot").to_numpy(), batch.column("distance").to_numpy()
             edges = np.append(np.flatnonzero(np.append(True, pivot[1:] != pivot[:-1])), len(pivot))
-            rows = [(int(pivot[a]), float(distance[a]), float(distance[b - 1]), float(np.sqrt((x[a:b]**2).sum(1).max())),
-                     ids[a:b].tobytes(), x[a:b].astype(np.float32).tobytes(), distance[a:b].tobytes())
+            rows = [(int(pivot[a]), float(distance[a]), float(distance[b - 1]), float(_lengths(x[a:b]).max()),
+                     ids[a:b].tobytes(), _packed(x[a:b]), distance[a:b].tobytes())
                     for left, right in zip(edges, edges[1:]) for a in range(left, right, BLOCK)
                     for b in [min(right, a + BLOCK)]]
             kinds = [pa.int32()] + [pa.float64()] * 3 + [pa.binary()] * 3
@@ -105,10 +134,10 @@ def _query_blocks(queries: DataFrame, sample_ids: np.ndarray, sample: np.ndarray
             for at in range(0, len(batch), QUERY_BLOCK):
                 part = batch.slice(at, QUERY_BLOCK)
                 ids, q = part.column("vec_id").to_numpy(), _matrix(part.column("vector"))
-                scores = np.where(ids[:, None] == sample_ids, -np.inf, q @ sample.T)
-                least = np.partition(scores, -k, 1)[:, -k] if scores.shape[1] >= k else np.full(len(ids), -np.inf)
+                scores = np.where(ids[:, None] == sample_ids, NO_SCORE, inner_products(q, sample))
+                least = np.partition(scores, -k, 1)[:, -k] if scores.shape[1] >= k else np.full(len(ids), NO_SCORE)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([int(ids[0])]), *(pa.array([x.tobytes()]) for x in (ids, q.astype(np.float32), least))],
+                    [pa.array([int(ids[0])]), *(pa.array([x]) for x in (ids.tobytes(), _packed(q), least.tobytes()))],
                     names=["query_block", "ids", "vectors", "least"])
 
     return queries.mapInArrow(pack, _QUERIES)
@@ -122,7 +151,8 @@ class _Best:
         self.least = least.copy()
         self.square = (queries**2).sum(1)
         self.apart = _distances(queries, pivots)
-        self.scores = np.full((len(ids), k), -np.inf)
+        self.reach = np.sqrt(self.square)[:, None] + _lengths(pivots)
+        self.scores = np.full((len(ids), k), NO_SCORE)
         self.found = np.full((len(ids), k), np.iinfo(np.int64).max)
 
     def visit(self, pivot: int, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray) -> None:
@@ -131,28 +161,30 @@ class _Best:
         near, far = distances[cuts], distances[np.minimum(cuts + ANNULUS, len(ids)) - 1]
         norm = np.maximum.reduceat((vectors**2).sum(1), cuts)
         to = self.apart[:, pivot][:, None]
-        gap = np.maximum(0, np.maximum(near - to, to - far) - 1e-6 * (1 + to))  # room for rounding
-        bound = (self.square[:, None] + norm - gap**2) / 2 + 1e-6
+        room = 1e-6 * (1 + self.reach[:, pivot][:, None] + np.sqrt(norm))  # for rounding
+        gap = np.maximum(0, np.maximum(near - to, to - far) - room)
+        squares = self.square[:, None] + norm
+        bound = (squares - gap**2) / 2 + 1e-6 + 1e-12 * squares
         for a in np.argsort(-bound.max(0)):
             rows = np.flatnonzero(bound[:, a] >= self.least)
             if not len(rows):
                 continue
             some = slice(cuts[a], cuts[a] + ANNULUS)
-            scores = np.rint(self.queries[rows] @ vectors[some].T)
-            scores[self.ids[rows][:, None] == ids[some]] = -np.inf
+            scores = inner_products(self.queries[rows], vectors[some])
+            scores[self.ids[rows][:, None] == ids[some]] = NO_SCORE
             better = (scores >= self.least[rows][:, None]).any(1)
             rows, scores = rows[better], scores[better]
             scores = np.concatenate([self.scores[rows], scores], 1)
             names = np.concatenate([self.found[rows], np.broadcast_to(ids[some], (len(rows), len(ids[some])))], 1)
-            order = np.lexsort((names, -scores), axis=1)[:, :self.k]
+            order = np.lexsort((names, ~scores), axis=1)[:, :self.k]
             self.scores[rows] = np.take_along_axis(scores, order, 1)
             self.found[rows] = np.take_along_axis(names, order, 1)
             self.least[rows] = np.maximum(self.least[rows], self.scores[rows, -1])
 
     def rows(self) -> pa.RecordBatch:
-        query, rank = np.nonzero(self.scores > -np.inf)
+        query, rank = np.nonzero(self.scores > NO_SCORE)
         return pa.RecordBatch.from_arrays(
-            [pa.array(self.ids[query]), pa.array(self.found[query, rank]), pa.array(self.scores[query, rank].astype(np.int64))],
+            [pa.array(self.ids[query]), pa.array(self.found[query, rank]), pa.array(self.scores[query, rank])],
             names=["query_id", "vec_id", "score"])
 
 
@@ -183,10 +215,10 @@ def top_inner_products(table: DataFrame, is_query: Column, k: int = 20, scale: f
                         yield best.rows()
                     name = row["query_block"]
                     ids = np.frombuffer(row["query_ids"], np.int64)
-                    best = _Best(ids, np.frombuffer(row["query_vectors"], np.float32).reshape(len(ids), -1).astype(float),
-                                 np.frombuffer(row["least"], np.float64), pivots, k)
+                    best = _Best(ids, _unpacked(row["query_vectors"], len(ids), width),
+                                 np.frombuffer(row["least"], np.int64), pivots, k)
                 ids = np.frombuffer(row["ids"], np.int64)
-                best.visit(row["pivot"], ids, np.frombuffer(row["vectors"], np.float32).reshape(len(ids), -1).astype(float),
+                best.visit(row["pivot"], ids, _unpacked(row["vectors"], len(ids), width),
                            np.frombuffer(row["distances"], np.float64))
         if best is not None:
             yield best.rows()
