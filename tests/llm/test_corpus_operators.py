@@ -136,6 +136,28 @@ def test_loose_personal_data_is_added_and_masked(spark):
     assert masked[3] == "write to <email> or call <phone>"
 
 
+def test_very_many_matches_in_one_text(spark):
+    # Made-up addresses; the last match is a loose one inside no other.
+    text = " ".join(f"u{i}@h.org, +1 555 555 {i % 10000:04}" for i in range(30000)) + " or call 555-555-0199"
+    docs = spark.createDataFrame([(1, text), (2, "nothing here")], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in personal_data.personal_spans(docs).collect()}
+    assert [b["start"] for b in found[1]["base"]] == [m.start() for m in re.finditer(r"u\d+@|\+1", text)]
+    assert set(found[1]["base"]) <= set(found[1]["spans"]) and found[2]["spans"] == []
+
+
+def test_long_vectors_are_scored_exactly(spark):
+    draw = np.random.default_rng(3)
+    vectors = [[float(round(x)) for x in v] for v in draw.normal(size=(400, 5)) * np.repeat([1, 1e3, 1e6, 3e7], 100)[:, None]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = vector_search.top_inner_products(table, F.col("vec_id") % 20 == 0, k=9, scale=8.0).collect()
+    whole = [[8 * int(x) for x in v] for v in vectors]
+    wanted = []
+    for q in range(0, 400, 20):
+        ranked = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in enumerate(whole) if i != q)[:9]
+        wanted += [(q, n + 1, i, -s) for n, (s, i) in enumerate(ranked)]
+    assert sorted(map(tuple, found)) == sorted(wanted)
+
+
 def test_top_scores_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = [v.tolist() for v in draw.normal(size=(300, 6)).astype(np.float32)]
@@ -192,6 +214,41 @@ def test_nearly_whole_benchmark_items_are_found_without_their_last_words(spark):
     assert {r[0] for r in decontamination.clean_documents(docs, bench).collect()} == {d for d, _ in partly}
 
 
+def test_matches_do_not_depend_on_other_items(spark, monkeypatch):
+    draw = random.Random(21)
+    short, long = _sentence(draw, 12), _sentence(draw, 3000)
+    words, noise = short.split(), _sentence(draw, 600).split()
+    pairs = [" ".join(words[i:i + 2]) for i in range(0, 12, 2)] + [" ".join(words[i:i + 2]) for i in range(1, 11, 2)]
+    scattered = " ".join(" ".join([*noise[40 * i:40 * i + 40], pair]) for i, pair in enumerate([*pairs, ""]))
+    docs = spark.createDataFrame([(1, scattered), (2, f"{scattered} {short}"), (3, f"{scattered} {long}")], "doc_id long, text string")
+    items = [(1, short), *((i, _sentence(draw, 15)) for i in range(10, 40)), (2, long)]
+
+    def found(some: list) -> dict:
+        table = spark.createDataFrame(some, "item_id long, text string")
+        return {(r["doc_id"], r["item_id"]): r["word"] for r in decontamination.contaminated_passages(docs, table).collect()}
+
+    place = len(scattered.split())
+    assert found(items[:-1]) == {(2, 1): place}
+    whole = found(items)
+    assert set(whole) == {(2, 1), (3, 2)} and whole[2, 1] == place
+    monkeypatch.setattr(decontamination, "ITEM_BYTES_AT_ONCE", 6000)
+    assert found(items) == whole
+
+
+def test_figures_of_parts_are_those_of_the_whole_benchmark(spark, monkeypatch):
+    draw = random.Random(22)
+    texts = [" ".join(draw.choices("abcdef", k=14)) for _ in range(60)]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    weights = decontamination.ItemIndex(list(range(60)), texts).weights
+    monkeypatch.setattr(decontamination, "ITEM_BYTES_AT_ONCE", 400)
+    seen = 0
+    for ids, part, figures in decontamination._item_parts(items):
+        for i, own in zip(ids, decontamination.ItemIndex(ids, part, figures).weights):
+            assert own == pytest.approx(weights[i])
+            seen += 1
+    assert seen == 60
+
+
 def test_wand_equals_scoring_every_item():
     draw = random.Random(4)
     texts = [" ".join(draw.choices("abcdefgh", k=12)) for _ in range(150)]
