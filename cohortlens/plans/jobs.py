@@ -23,6 +23,7 @@ from cohortlens.plans import churn_hazard
 from cohortlens.plans import churn_reports as churn
 from cohortlens.plans import cohort_reports as cohort
 from cohortlens.plans import history_reports as history
+from cohortlens.plans import journeys
 from cohortlens.plans import revenue_reports as revenue
 from cohortlens.plans import status_reports as status
 from cohortlens.sources.lake import lake_root
@@ -349,6 +350,30 @@ def contact_churn_hazard(spark, source_dir) -> DataFrame:
     return churn_hazard.contact_churn_hazard(tables(spark, source_dir), params(spark)[0])
 
 
+def status_flow(spark, source_dir) -> DataFrame:
+    return status.status_flow(read_table(spark, source_dir, "ticket_status_log"))
+
+
+def ticket_first_response(spark, source_dir) -> DataFrame:
+    return status.ticket_first_response(tables(spark, source_dir),
+                                        read_table(spark, source_dir, "ticket_status_log"))
+
+
+def revenue_forecast(spark, source_dir) -> DataFrame:
+    return revenue.revenue_forecast(tables(spark, source_dir), read_table(spark, source_dir, "contract_terms"),
+                                    params(spark)[0])
+
+
+def paths_to_cancellation(spark, source_dir) -> DataFrame:
+    lake_root(spark, source_dir)  # makes sure a checkpoint folder is set
+    return journeys.paths_to_cancellation(tables(spark, source_dir), params(spark)[0])
+
+
+def duplicate_accounts(spark, source_dir) -> DataFrame:
+    lake_root(spark, source_dir)
+    return audit.duplicate_accounts(tables(spark, source_dir))
+
+
 # --- Exports -----------------------------------------------------------------------------------
 
 def worklist_export_csv(spark, source_dir) -> DataFrame:

@@ -147,6 +147,27 @@ SELECT min(subject) AS subject, count(*) AS tickets, count(*) FILTER (WHERE f >
 FROM (SELECT DISTINCT ticket_id, subject, fsubject FROM hist_pairs) h LEFT JOIN p USING (ticket_id)
 GROUP BY fsubject"""
 
+STATUS_FLOW_SQL = _PERIODS + """, p AS (
+  SELECT *, lead(status) OVER (PARTITION BY ticket_id ORDER BY step) AS next_status FROM periods),
+h AS (SELECT *, CASE WHEN next_status IS NOT NULL
+                     THEN CAST(floor(epoch(valid_to - valid_from) / 3600) AS BIGINT) END AS h FROM p)
+SELECT status, next_status,
+  CASE status WHEN 'T' THEN 'Triagem' WHEN 'C' THEN 'Cancelado' WHEN 'F' THEN 'Finalizado'
+    WHEN 'EX' THEN 'Em Execução' WHEN 'OSAB' THEN 'OS Aberta' WHEN 'OSAG' THEN 'OS Agendada'
+    WHEN 'OSEX' THEN 'OS Execução' ELSE status END AS status_label,
+  count(*) AS periods, count(DISTINCT ticket_id) AS tickets, avg(h) AS mean_hours,
+  quantile_disc(h, 0.5) AS median_hours FROM h GROUP BY status, next_status"""
+
+TICKET_FIRST_RESPONSE_SQL = _PERIODS + f""", a AS (
+  SELECT e.ticket_id, e.created_at, e.subject, e.fsubject, coalesce(c.channel, 'Não informado') AS channel,
+    (SELECT min(valid_from) FROM periods p WHERE p.ticket_id = e.ticket_id AND p.valid_from > e.created_at) AS response
+  FROM elig e LEFT JOIN channels c ON c.channel_id = e.channel_id),
+l AS (SELECT min(subject) OVER (PARTITION BY fsubject) AS subject,
+        min(channel) OVER (PARTITION BY {_fold('channel')}) AS channel,
+        CAST(floor(epoch(response - created_at) / 3600) AS BIGINT) AS h FROM a)
+SELECT subject, channel, count(*) AS tickets, count(h) AS answered, avg(h) AS mean_hours,
+  quantile_disc(h, 0.5) AS median_hours FROM l GROUP BY subject, channel"""
+
 DAILY_OPEN_BACKLOG_SQL = _PERIODS + """, p AS (
   SELECT valid_from, valid_to, status NOT IN ('F', 'C') AS is_open,
     coalesce(lag(status) OVER (PARTITION BY ticket_id ORDER BY step) NOT IN ('F', 'C'), false) AS was_open
@@ -705,6 +726,8 @@ REFERENCE_QUERIES = {
     "source_quality_checks": SOURCE_QUALITY_CHECKS_SQL,
     "ticket_status_history": TICKET_STATUS_HISTORY_SQL,
     "reopened_tickets": REOPENED_TICKETS_SQL,
+    "status_flow": STATUS_FLOW_SQL,
+    "ticket_first_response": TICKET_FIRST_RESPONSE_SQL,
     "daily_open_backlog": DAILY_OPEN_BACKLOG_SQL,
     "repeat_contacts": REPEAT_CONTACTS_SQL,
     "monthly_revenue_bridge": MONTHLY_REVENUE_BRIDGE_SQL,

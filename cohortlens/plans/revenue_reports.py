@@ -13,6 +13,9 @@ from cohortlens.operators.cohorts import cohort_contracts
 from cohortlens.plans.churn_reports import churn_rollup
 from cohortlens.plans.common import cohort_frames
 
+# Ages of contracts are counted in steps of this many days, and from OLD_STEP on they are alike.
+STEP_DAYS = 30
+OLD_STEP = 24
 _PRICE = "coalesce(monthly_price_cents, 0L)"
 
 
@@ -105,3 +108,42 @@ def upcoming_contact_load(t: Tables, as_of) -> DataFrame:
     return (days.join(coming, "day", "left").fillna(0).crossJoin(F.broadcast(total))
             .select("day", "contracts", F.try_divide(F.col("_load").cast("double"), "_past")
                     .alias("expected_tickets")).orderBy("day"))
+
+
+def revenue_forecast(t: Tables, terms: DataFrame, as_of, steps: int = 12) -> DataFrame:
+    """Contracts and monthly revenue that today's contracts still bring after each of ``steps`` times 30 days.
+
+    They are taken to cancel as earlier contracts did at the same age, in steps of 30 days; from
+    ``OLD_STEP`` on all ages share one rate. Contracts are first counted by age and age at the end, so
+    everything after that works on a table of a few thousand rows at most.
+    """
+    last = as_date(as_of)
+    cancel = F.col("cancel_date")
+    ended = F.when((cancel != no_date()) & (cancel <= F.lit(last)), cancel)
+    in_steps = lambda day: F.floor(F.datediff(day, "activation_date") / STEP_DAYS).cast("int")
+    counted = (cohort_contracts(t.contracts, t.customers, Period(None, last)).withColumn("_ended", ended)
+               .where(F.col("_ended").isNull() | (F.col("_ended") > F.col("activation_date")))
+               .join(terms.select("contract_id", "monthly_price_cents"), "contract_id", "left")
+               .groupBy(in_steps(F.lit(last)).alias("age"), in_steps(F.col("_ended")).alias("ended"))
+               .agg(F.count("*").alias("contracts"), F.sum(F.expr(_PRICE)).alias("cents")))
+    # A contract is at risk in every whole step that it began, up to the one in which it ended.
+    reached = F.least(F.col("age") - 1, F.coalesce("ended", F.col("age")))
+    at_risk = counted.where(reached >= 0).select("*", F.explode(F.sequence(F.lit(0), reached)).alias("step"))
+    losses = (at_risk.groupBy(F.least("step", F.lit(OLD_STEP)).alias("step"))
+              .agg((F.sum(F.when(F.col("ended") == F.col("step"), F.col("contracts")).otherwise(0))
+                    / F.sum("contracts")).alias("loss"))
+              .agg(F.map_from_entries(F.collect_list(F.struct("step", "loss"))).alias("losses")))  # one row
+
+    def stays(chance, ahead):
+        step = F.least(F.col("age") + ahead, F.lit(OLD_STEP))
+        return chance * (1 - F.coalesce(F.try_element_at("losses", step), F.lit(0.0)))
+
+    spark = t.contracts.sparkSession
+    days = spark.range(1, steps + 1).select(F.col("id").cast("int").alias("n"))
+    ahead = (counted.where("ended IS NULL").crossJoin(losses)
+             .select("*", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("n"))
+             .withColumn("chance", F.aggregate(F.sequence(F.lit(0), F.col("n") - 1), F.lit(1.0), stays))
+             .groupBy("n").agg(F.sum(F.col("contracts") * F.col("chance")).alias("expected_contracts"),
+                               F.sum(F.col("cents") * F.col("chance")).alias("expected_cents")))
+    return (days.join(ahead, "n", "left").fillna(0.0).orderBy("n")
+            .select(F.date_add(F.lit(last), F.col("n") * STEP_DAYS).alias("day"), "expected_contracts", "expected_cents"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions import fold, safe_rate
-from cohortlens.model import DETAIL_SCHEMAS, Tables, as_date
+from cohortlens.functions import code_label, elapsed_hours, fold, safe_rate
+from cohortlens.model import DETAIL_SCHEMAS, STATUS_LABELS, Tables, as_date
+from cohortlens.plans.cohort_reports import channel_label
 from cohortlens.plans.common import eligible
 from cohortlens.plans.history_reports import followup_history
 from cohortlens.sources.writers import write_partitioned
@@ -125,3 +126,42 @@ def repeat_contacts(t: Tables, days: int = 7) -> DataFrame:
                  F.count_if(F.col("repeated") > 0).alias("customers"))
             .select("subject", "tickets", "repeated", "customers",
                     safe_rate("repeated", "tickets").alias("repeat_pct")))
+
+
+def _hours_summary(hours: str = "hours") -> list:
+    """Mean and lower median of whole hours, both NULL without any."""
+    median = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {hours})")
+    return [F.avg(hours).alias("mean_hours"), median.cast("long").alias("median_hours")]
+
+
+def status_flow(log: DataFrame) -> DataFrame:
+    """How often tickets go from one status to the next, and how long they wait before it.
+
+    The last period of a ticket has no next status and no waiting time. Tickets are counted by the
+    first of their periods in each group, so the one shuffle by ticket serves all steps.
+    """
+    step = Window.partitionBy("ticket_id").orderBy("step")
+    periods = status_periods(log).withColumn("next_status", F.lead("status").over(step))
+    again = F.row_number().over(Window.partitionBy("ticket_id", "status", "next_status").orderBy("step"))
+    waited = F.when(F.col("next_status").isNotNull(), elapsed_hours("valid_from", "valid_to"))
+    return (periods.withColumn("_nth", again).withColumn("hours", waited).groupBy("status", "next_status")
+            .agg(F.count("*").alias("periods"), F.count_if(F.col("_nth") == 1).alias("tickets"), *_hours_summary())
+            .select("status", "next_status", code_label("status", STATUS_LABELS).alias("status_label"),
+                    "periods", "tickets", "mean_hours", "median_hours"))
+
+
+def ticket_first_response(t: Tables, log: DataFrame) -> DataFrame:
+    """Hours from a ticket's creation to its first status change after it, per subject and channel."""
+    tickets = eligible(t).select("ticket_id", "created_at", "subject", "channel_id")
+    changes = tickets.select("ticket_id", "created_at").join(status_periods(log), "ticket_id").where("valid_from > created_at")
+    responses = changes.groupBy("ticket_id").agg(F.min("valid_from").alias("response"))
+    rows = (channel_label(tickets, t.channels).join(responses, "ticket_id", "left")
+            .withColumn("hours", elapsed_hours("created_at", "response")))
+    keys = {"_subject": "subject", "_channel": "channel"}
+    counted = rows.groupBy(*[fold(c).alias(k) for k, c in keys.items()]).agg(
+        *[F.min(c).alias(c) for c in keys.values()], F.count("*").alias("tickets"),
+        F.count("hours").alias("answered"), *_hours_summary())
+    # A text is shown alike in all its groups; these are few.
+    for key, column in keys.items():
+        counted = counted.withColumn(column, F.min(column).over(Window.partitionBy(key)))
+    return counted.drop(*keys).select("subject", "channel", "tickets", "answered", "mean_hours", "median_hours")
