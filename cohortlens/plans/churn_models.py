@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import fold, month_start, safe_rate
 from cohortlens.model import (
+    FOLLOWUP_DAYS,
     MATURITY_DAYS,
     Tables,
     as_date,
@@ -112,11 +113,16 @@ def contact_effect_adjusted_churn(t: Tables, as_of) -> DataFrame:
     """Past-year churn difference between contacted and uncontacted contracts, crude and
     adjusted (Mantel-Haenszel) over strata of neighbourhood, kind, installer and month.
 
+    Only contracts that outlived their follow-up period are compared. One that is cancelled in its first
+    days had little time to make contact, which would make contact look protective.
+
     Contracts are reduced to counts per stratum first (a grouped aggregation), so the estimate
     itself works on one row per stratum whatever the number of contracts.
     """
     d = as_date(as_of)
-    base = churn_cohort(t.contracts, t.customers, t.work_orders, churn_period(d))
+    outlived = F.col("cancel_date") >= F.date_add("activation_date", FOLLOWUP_DAYS)
+    base = (churn_cohort(t.contracts, t.customers, t.work_orders, churn_period(d))
+            .where(~churned() | outlived))
     feats = contract_features(t, base).withColumn("churned", churned())
     c, ch = F.col("contacted") > 0, F.col("churned")
     strata = feats.groupBy("area", "kind", "installer", "activation_month").agg(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.model import EXPORT_HEADERS, Tables, as_date, normalize_window
 from cohortlens.plans import audit_reports as audit
-from cohortlens.plans import churn_hazard
+from cohortlens.plans import churn_features, churn_hazard
 from cohortlens.plans import churn_reports as churn
 from cohortlens.plans import cohort_reports as cohort
 from cohortlens.plans import history_reports as history
@@ -307,6 +307,13 @@ def ticket_status_history(spark, source_dir) -> DataFrame:
                                          f"{lake_root(spark, source_dir)}/status_history")
 
 
+def churn_feature_table(spark, source_dir) -> DataFrame:
+    """Brings the standing training table for churn models up to date and returns the table."""
+    return churn_features.refresh_churn_features(
+        spark, tables(spark, source_dir), read_table(spark, source_dir, "ticket_status_log"), params(spark)[0],
+        f"{lake_root(spark, source_dir)}/churn_features")
+
+
 def reopened_tickets(spark, source_dir) -> DataFrame:
     return status.reopened_tickets(tables(spark, source_dir),
                                    read_table(spark, source_dir, "ticket_status_log"))

@@ -669,6 +669,34 @@ UNION ALL SELECT 'work_orders', "check", CAST(violations AS BIGINT)
   FROM (UNPIVOT wo ON COLUMNS(*) INTO NAME "check" VALUE violations)""".replace(
     "FOLDNAME", _fold("name"))
 
+CHURN_FEATURE_TABLE_SQL = _PERIODS + """, snapshots AS (
+  SELECT h.contract_id, h.customer_id, h.activation_date, h.cancel_date, h.churned, CAST(s.at AS DATE) AS snapshot_date
+  FROM hist_churn h, (SELECT unnest(generate_series(DATE '1990-01-01', DATE '{hist_hi}', INTERVAL 1 MONTH)) AS at) s
+  WHERE s.at > h.activation_date AND (NOT h.churned OR s.at <= h.cancel_date)
+    AND (h.churned OR h.cancel_date IS NULL OR h.cancel_date = DATE '0001-01-01')),
+known AS (
+  SELECT s.contract_id, s.snapshot_date, count(*) AS tickets,
+    count(*) FILTER (WHERE e.created_at >= s.snapshot_date - INTERVAL 30 DAY) AS tickets_30d,
+    count(*) FILTER (WHERE p.ticket_id IS NOT NULL AND coalesce(p.status, '') NOT IN ('F', 'C')) AS open_tickets,
+    max(CAST(e.created_at AS DATE)) AS latest
+  FROM snapshots s JOIN elig e ON e.customer_id = s.customer_id AND e.created_at >= s.activation_date
+    AND e.created_at < s.snapshot_date
+  LEFT JOIN periods p ON p.ticket_id = e.ticket_id AND p.valid_from < s.snapshot_date
+    AND (p.valid_to IS NULL OR p.valid_to >= s.snapshot_date)
+  GROUP BY s.contract_id, s.snapshot_date),
+repaired AS (
+  SELECT s.contract_id, s.snapshot_date, count(*) AS repairs
+  FROM snapshots s JOIN work_orders w ON w.customer_id = s.customer_id AND w.opened_at >= s.activation_date
+    AND w.opened_at < s.snapshot_date
+  LEFT JOIN subj j ON j.subject_id = w.subject_id
+  WHERE w.subject_id <> 313 AND NOT coalesce(j.installation, false)
+  GROUP BY s.contract_id, s.snapshot_date)
+SELECT s.contract_id, s.snapshot_date, date_diff('day', s.activation_date, s.snapshot_date) AS age_days,
+  coalesce(k.tickets, 0) AS tickets, coalesce(k.tickets_30d, 0) AS tickets_30d, coalesce(k.open_tickets, 0) AS open_tickets,
+  date_diff('day', k.latest, s.snapshot_date) AS days_since_ticket, coalesce(r.repairs, 0) AS repairs,
+  s.churned AND date_diff('day', s.snapshot_date, s.cancel_date) < 30 AS churned_30d
+FROM snapshots s LEFT JOIN known k USING (contract_id, snapshot_date) LEFT JOIN repaired r USING (contract_id, snapshot_date)"""
+
 REFERENCE_QUERIES = {
     "cohort_contracts": COHORT_CONTRACTS_SQL,
     "followup_pairs": FOLLOWUP_PAIRS_SQL,
@@ -725,6 +753,7 @@ REFERENCE_QUERIES = {
     "ticket_quarantine": TICKET_QUARANTINE_SQL,
     "source_quality_checks": SOURCE_QUALITY_CHECKS_SQL,
     "ticket_status_history": TICKET_STATUS_HISTORY_SQL,
+    "churn_feature_table": CHURN_FEATURE_TABLE_SQL,
     "reopened_tickets": REOPENED_TICKETS_SQL,
     "status_flow": STATUS_FLOW_SQL,
     "ticket_first_response": TICKET_FIRST_RESPONSE_SQL,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import random
@@ -22,6 +23,7 @@ from cohortlens.plans.common import eligible
 from cohortlens.plans.history_reports import followup_history_rows
 from cohortlens.plans.pipeline_jobs import uncontacted_call_queue_of
 from cohortlens.sources.tables import read_tables
+from tests.edge_fixture import edge_tables
 
 AS_OF = as_date("2025-12-31")
 
@@ -190,6 +192,15 @@ def test_adjusted_churn_effect_has_one_row(medium):
     assert r.adjusted_difference_pp is None or -100 <= r.adjusted_difference_pp <= 100
 
 
+def test_adjusted_churn_leaves_out_early_cancellations(spark):
+    # Made-up contracts without tickets, cancelled on day 5, 30 and 40 and never.
+    day = dt.date(2024, 6, 1)
+    cancelled = [day + dt.timedelta(days=5), day + dt.timedelta(days=30), day + dt.timedelta(days=40), None]
+    t = edge_tables(spark, contracts=[(i, 1, day, "I", "A", c, "Sul") for i, c in enumerate(cancelled)])
+    r = churn_models.contact_effect_adjusted_churn(t, dt.date(2025, 3, 1)).first()
+    assert (r.uncontacted_contracts, r.uncontacted_churned, r.contacted_contracts) == (3, 2, 0)
+
+
 def test_version_audit_on_made_up_versions(spark):
     rows = [(1, 1, 1, 1, "2025-01-01 10:00:00", None, "T", "P"),
             (1, 1, 1, 1, "2025-01-01 10:00:00", "2025-01-02 10:00:00", "F", "P"),
