@@ -83,13 +83,14 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Where each document holds personal data, and how much of each strict kind."""
+    """Where each document holds personal data, how much of each strict kind, and the secrets and all spans."""
     found = personal_data.personal_spans(_table(spark, source_dir, "documents"))
-    of_kind = lambda k: F.filter("base", lambda span: span["kind"] == k)
-    counts = [F.size(of_kind(k)).cast("long").alias(f"n_{kind}")
-              for k, kind in enumerate(personal_data.KINDS)]
+    number = lambda kind, spans: F.size(F.filter(
+        spans, lambda span: span["kind"] == personal_data.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    counts = [number(kind, "base") for kind in personal_data.STRICT]
     return found.select("doc_id", *counts, F.sha2(F.col("base_text").cast("binary"), 256).alias("base_sha256"),
-                        F.col("spans_text").alias("spans"))
+                        F.col("spans_text").alias("spans"), number("secret", "spans"),
+                        F.size("spans").cast("long").alias("n_spans"))
 
 
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:

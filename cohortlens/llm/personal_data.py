@@ -1,12 +1,14 @@
 r"""Personal data in texts by weak supervision, with Spark's own functions only.
 
 Four strict patterns find e-mail addresses, IP addresses, payment cards and phone numbers; what passes
-their checks always counts. Looser patterns propose further spans, such as ``name [at] host [dot] org``
-or phone numbers without a country code. Three labelers vote on every proposal, each may abstain:
+their checks always counts. Looser patterns propose further spans: ``name [at] host [dot] org``, phone
+numbers without a country code or after ``00``, IPv6 addresses, and secrets, which are long values given to a name
+such as ``api_key``. Four labelers vote on every proposal, each may abstain:
 
 * the pattern: passed the strict checks, failed them, or was found by a loose pattern;
-* a gazetteer: known top-level domains, card issuers and area codes;
-* the context: a word such as "call" or "e-mail" just before the span.
+* a gazetteer: known top-level domains, card issuers, area codes and forms of keys;
+* the context: a word such as "call" or "password" just before the span;
+* the characters: fewer than four different ones make a placeholder such as 000-000-0000.
 
 Expectation-maximisation over the counts of vote patterns (a few dozen rows at any corpus size)
 estimates how reliable each labeler is, and a logistic classifier trained on the estimated
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.stored import stored
 
-KINDS = ("email", "ip", "card", "phone")
+KINDS = ("email", "ip", "card", "phone", "secret")
 # Local part from its first character (or from the end of the last match), then @ and a dotted host.
 STRICT = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -38,23 +40,34 @@ STRICT = {
 LOOSE = {
     "email": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64}+\x20?[\[(]at[\])]\x20?[a-z0-9-]++"
              r"(?:\x20?(?:\.|[\[(]dot[\])])\x20?[a-z0-9-]++)++",
-    "phone": r"(?<![0-9+.-])(?<!\+[0-9]{1,3}\x20)(?:\([0-9]{3}\)\x20?|[0-9]{3}[.\x20-])[0-9]{3}[.\x20-][0-9]{4}(?![0-9.-])",
+    "ip": r"(?i)(?<![0-9a-z:.])(?:(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}|(?:[0-9a-f]{1,4}:){1,6}(?::[0-9a-f]{1,4}){1,6})(?![0-9a-z:])",
+    "phone": r"(?<![0-9+.-])(?<!\+[0-9]{1,3}\x20)(?:\([0-9]{3}\)\x20?|[0-9]{3}[.\x20-])[0-9]{3}[.\x20-][0-9]{4}(?![0-9.-])"
+             r"|(?<![0-9+.-])(?<!\+[0-9]{1,3}\x20)00[1-9][0-9]{0,2}(?:[\x20-][0-9]{2,8}){2,5}+(?![0-9.-])",
+    # The sign before the value is no part of the span.
+    "secret": r"[=:]\x20?[\"']?[A-Za-z0-9][A-Za-z0-9_+/.~-]{15,}+",
 }
+# Openings of keys that are told by their form alone.
+KEY_FORMS = r"^(?:AKIA|gh[opsu]_|xox[abp]-|sk-|eyJ)"
+SIGN = r"^[=:]\x20?[\"']?"
 GUARD = {"email": "@", "ip": ".", "card": None, "phone": "+"}
-KNOWN = {  # top-level domains; first digits of public addresses, card issuers and area codes
+LOOSE_GUARD = {"email": r"(?i)[\[(]at[\])]", "ip": r"(?i)[0-9a-f]:[0-9a-f]{0,4}:", "phone": r"[0-9]{3}[.\x20-][0-9]{4}|00[1-9][0-9]{0,2}[\x20-][0-9]",
+               "secret": r"[=:]\x20?[\"']?[A-Za-z0-9_+/.~-]{16}"}
+KNOWN = {  # top-level domains; first digits of public addresses, card issuers and area codes; letters with digits
     "email": r"(?i)(?:com|org|net|edu|gov|io|info|biz|de|fr|es|uk|br|pt|it|eu|us|ca|ch|at)$",
-    "ip": r"^(?!0|127\.|255\.)",
+    "ip": r"(?i)^(?!0|127\.|255\.|fe80:)[a-f:]*[0-9]",
     "card": r"^[3-6]",
-    "phone": r"^(?:\+[1-9]|\(?[2-9])",
+    "phone": r"^(?:\+[1-9]|00[1-9]|\(?[2-9])",
+    "secret": r"^(?=[^0-9]*+[0-9])(?=[^A-Za-z]*+[A-Za-z])",
 }
 CUES = {
     "email": r"(?i)(?:e-?mail|contact|write|reach|@|correo|courriel)[^.\n]{0,30}$",
     "ip": r"(?i)(?:\bip\b|address|server|host|login)[^.\n]{0,30}$",
     "card": r"(?i)(?:card|visa|credit|payment|tarjeta|carte|karte)[^.\n]{0,30}$",
     "phone": r"(?i)(?:call|phone|tel|mobile|fax|whatsapp|tel[eé]fono)[^\n]{0,30}$",
+    "secret": r"(?i)(?:token|secret|passw(?:or)?d|passphrase|credential|(?:api|access|private|auth|secret)[_\x20-]?key)[a-z0-9_]{0,20}[\"'\x20]{0,3}$",
 }
-LABELERS = ("pattern", "known", "cue")
-PROPOSAL = "struct<start:int,kind:int,stop:int,pattern:int,known:int,cue:int>"
+LABELERS = ("pattern", "known", "cue", "varied")
+PROPOSAL = "struct<start:int,kind:int,stop:int,pattern:int,known:int,cue:int,varied:int>"
 CONTEXT = 40
 RUN = 256
 
@@ -125,13 +138,13 @@ def _located(found: Column, between: Column, kind: str) -> Column:
 def proposals(docs: DataFrame) -> DataFrame:
     """(doc_id, proposals): every strict or loose match with its place and the labelers' votes.
 
-    A proposal is (start, kind number, stop, pattern, known, cue); votes are 1, -1 or 0 (abstains).
+    A proposal is (start, kind number, stop) and the votes of LABELERS: 1, -1 or 0 (abstains). A value given
+    to an ordinary name fails as a secret, unless it has the form of a key.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     patterns = [(k, "strict", STRICT[k], text.contains(GUARD[k]) if GUARD[k] else text.rlike("[0-9]"))
-                for k in KINDS]
-    patterns += [("email", "loose", LOOSE["email"], text.rlike(r"(?i)[\[(]at[\])]")),
-                 ("phone", "loose", LOOSE["phone"], text.rlike(r"[0-9]{3}[.\x20-][0-9]{4}"))]
+                for k in STRICT]
+    patterns += [(k, "loose", LOOSE[k], text.rlike(LOOSE_GUARD[k])) for k in LOOSE]
     rows = docs.select("doc_id", *[
         F.when(guard, f).alias(f"{name}_{k}_{how}") for k, how, p, guard in patterns
         for name, f in (("found", F.regexp_extract_all(text, F.lit(p), F.lit(0))), ("between", F.split(text, p, -1)))])
@@ -140,12 +153,17 @@ def proposals(docs: DataFrame) -> DataFrame:
 
     def voted(kind: str, how: str):
         def vote(m: Column) -> Column:
-            value, start = m["value"], m["start"]
+            value = F.regexp_replace(m["value"], SIGN, "") if kind == "secret" else m["value"]
+            start = m["start"] + F.length(m["value"]) - F.length(value)
+            cue = m["before"].rlike(CUES[kind])
             pattern = F.when(_valid(kind, value), 1).otherwise(-1) if how == "strict" else F.lit(0)
+            if kind == "secret":
+                pattern = F.when(cue | value.rlike(KEY_FORMS), 0).otherwise(-1)
             return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"),
                             (start + F.length(value)).alias("stop"), pattern.alias("pattern"),
                             F.when(value.rlike(KNOWN[kind]), 1).otherwise(-1).alias("known"),
-                            F.when(m["before"].rlike(CUES[kind]), 1).otherwise(0).alias("cue"))
+                            F.when(cue, 1).otherwise(0).alias("cue"),
+                            F.when(F.size(F.array_distinct(F.split(value, ""))) < 4, -1).otherwise(0).alias("varied"))
         return F.transform(f"{kind}_{how}", vote)
 
     kind_type = f"array<{PROPOSAL}>"
@@ -208,7 +226,7 @@ def personal_spans(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """
     found = stored(proposals(docs), "proposals")
     votes = (found.select(F.explode("proposals").alias("p")).groupBy(*[f"p.{v}" for v in LABELERS])
-             .count().collect())  # at most 27 rows
+             .count().collect())  # at most 81 rows
     counts = {tuple(r[v] for v in LABELERS): float(r["count"]) for r in votes}
     bias, *weights = train_classifier(counts, estimate_reliability(counts))
     level = math.log(least / (1 - least))
@@ -218,9 +236,10 @@ def personal_spans(docs: DataFrame, least: float = 0.5) -> DataFrame:
         return (p["pattern"] == 1) | ((p["pattern"] == 0) & (score >= level))
 
     def apart(spans: Column) -> Column:
-        """``spans``, in order, without loose ones that touch a strict one before or behind them."""
+        """``spans``, in order, without loose ones that overlap a strict one or an earlier loose one."""
         strict = lambda p: p["pattern"] == 1
-        behind = lambda stop, p: (F.when(strict(p), F.greatest(stop, p["stop"])).otherwise(stop), strict(p) | (p["start"] >= stop))
+        free = lambda stop, p: strict(p) | (p["start"] >= stop)
+        behind = lambda stop, p: (F.when(free(stop, p), F.greatest(stop, p["stop"])).otherwise(stop), free(stop, p))
         ahead = lambda start, p: (F.when(strict(p), p["start"]).otherwise(start), strict(p) | (p["stop"] <= start))
 
         def kept(some: Column, edge: int, step: Callable) -> Column:

@@ -136,6 +136,29 @@ def test_loose_personal_data_is_added_and_masked(spark):
     assert masked[3] == "write to <email> or call <phone>"
 
 
+def test_secrets_and_unusual_forms_are_added(spark):
+    # Keys, addresses and numbers are made up for the test.
+    key = "9f3c1b7e5a2d4c6f8e0b1a3d5c7e9f20"
+    wanted = {
+        f'set api_key = "{key}" here': f'set api_key = "<secret>" here',
+        f"DB_PASSWORD: {key}": "DB_PASSWORD: <secret>",
+        "login from server 2001:db8:0:0:1:0:0:1 failed": "login from server <ip> failed",
+        "the host 2001:db8::1f answers": "the host <ip> answers",
+        "call 0049 30 5550 1234 now": "call <phone> now",
+        "mail jo [at] host [dot] org": "mail <email>",
+        # Not personal: an ordinary value, a placeholder, a time, a word, a link and a plain sentence.
+        **{text: text for text in (
+            f"commit = {key}", "token = xxxxxxxxxxxxxxxxxxxxxxxx", "at 12:30:45 on 2024-01-01", "std::vector and a::b",
+            "see https://host.example/path/to/page1", "token: the smallest unit of a text", "call 000-000-0000")},
+    }
+    rows = [(i, text) for i, text in enumerate(wanted)]
+    rows += [(100 + i, f"write to u{i}@host.example.com or call +1 (555) 555-01{i:02}") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = personal_data.personal_spans(docs).join(docs, "doc_id").where("doc_id < 100")
+    masked = {r[0]: r[1] for r in found.select("text", personal_data.masked(found["text"], found["spans"])).collect()}
+    assert masked == wanted
+
+
 def test_very_many_matches_in_one_text(spark):
     # Made-up addresses; the last match is a loose one inside no other.
     text = " ".join(f"u{i}@h.org, +1 555 555 {i % 10000:04}" for i in range(30000)) + " or call 555-555-0199"
