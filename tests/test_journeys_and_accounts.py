@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.model import Period, as_date
-from cohortlens.operators.accounts import comparable_name, similar_names
+from cohortlens.operators.accounts import comparable_name, names_that_meet, similar_names
 from cohortlens.operators.cohorts import cohort_contracts
 from cohortlens.plans import audit_reports, journeys, revenue_reports
 from cohortlens.sources.tables import read_table, read_tables
@@ -63,6 +63,14 @@ def test_similar_names_equal_all_pairs(spark):
     assert len(got) > 50
 
 
+def test_common_words_and_endings_do_not_bring_names_together(spark):
+    draw = random.Random(4)  # made-up company names from few words, all with one ending
+    words = ["".join(draw.choices("BCDFGLMNPRST", k=7)) for _ in range(40)]
+    names = {" ".join([*draw.choices(words, k=3), "LTDA"]) for _ in range(1200)}
+    met = names_that_meet(spark.createDataFrame([(n,) for n in names], "name string")).distinct()
+    assert met.count() < 5 * len(names)  # one shared word would bring each together with 90 others
+
+
 def test_duplicate_accounts_equal_a_search_of_all_pairs(spark, small_extract):
     t = read_tables(spark, small_extract)
     invented = [(900001, "Maria Aparecida Gonçalves", "1"), (900002, " MARIA  APARECIDA GONCALVES ", "2"),
