@@ -154,13 +154,13 @@ class BucketedTable(VersionedTable):
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _changed_buckets(self, incoming: DataFrame, version: int) -> set[int]:
-        """Buckets in which merging ``incoming`` (one row per id) changes or adds a row."""
-        reached = {r[0] for r in incoming.select(self.bucket).distinct().collect()}
+    def _changed_buckets(self, changes: DataFrame, version: int) -> set[int]:
+        """Buckets in which merging ``changes`` changes or adds a row."""
+        reached = {r[0] for r in changes.select(self.bucket).distinct().collect()}
         known = reached & self._newest(version).keys()
         if not known:
             return reached
-        some = incoming.where(self.bucket.isin(*known))
+        some = self.merge(changes.where(self.bucket.isin(*known)))
         old = self.read(version, known).join(some.select(self.key), self.key, "left_semi").select(*self.schema.names)
         differing = self.merge(old.unionByName(some)).subtract(old)
         return reached - known | {r[0] for r in differing.select(self.bucket).distinct().collect()}
@@ -168,10 +168,11 @@ class BucketedTable(VersionedTable):
     def upsert(self, changes: DataFrame, version: int | None = None,
                high_water_mark: dt.datetime | None = None, note: str = "upsert") -> int:
         v = self.next_version() if version is None else int(version)
-        incoming = self.merge(changes.select(*self.schema.names))
-        buckets = self._changed_buckets(incoming, v)
+        changes = changes.select(*self.schema.names)
+        buckets = self._changed_buckets(changes, v)
         if buckets:
-            rows = self.merge(self.read(v, buckets).unionByName(incoming.where(self.bucket.isin(*buckets))))
+            # Merged once, together with what the table holds: every merge is a shuffle of whole rows.
+            rows = self.merge(self.read(v, buckets).unionByName(changes.where(self.bucket.isin(*buckets))))
             # Sorted within a bucket, so that reads bounded by that column skip row groups.
             (rows.withColumn("bucket", self.bucket).repartitionByRange("bucket", self.sort_by)
              .sortWithinPartitions("bucket", self.sort_by)

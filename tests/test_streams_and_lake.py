@@ -14,6 +14,7 @@ from cohortlens.plans import jobs, pipeline_jobs
 from cohortlens.plans.common import cohort_frames
 from cohortlens.plans.history_reports import followup_history_rows
 from cohortlens.sources.lake import (
+    BucketedTable,
     TicketState,
     changed_rows,
     land_tables,
@@ -255,3 +256,19 @@ def test_filtered_page_count_and_export_agree(spark, data_dir):
         spark.conf.unset("cohortlens.min_tickets")
     assert 0 < total == export < jobs.worklist_count(spark, source).first().total
     assert page == min(total, 25)
+
+
+def test_a_first_upsert_merges_its_rows_once(spark, tmp_path):
+    merges = []
+
+    def largest(rows):
+        merges.append(rows)
+        return rows.groupBy("id").agg(F.max("n").alias("n"))
+
+    rows = spark.createDataFrame([(1, 5), (1, 7), (12, 3), (12, 3)], "id long, n long")
+    table = BucketedTable(spark, str(tmp_path / "table"), rows.schema, "id", "n", largest, ids_per_bucket=10)
+    table.upsert(rows)
+    assert len(merges) == 1
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 7), (12, 3)]
+    table.upsert(spark.createDataFrame([(1, 6), (13, 1)], rows.schema))
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 7), (12, 3), (13, 1)]
