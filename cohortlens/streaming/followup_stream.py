@@ -29,7 +29,7 @@ from cohortlens.functions import fold
 from cohortlens.model import SCHEMAS, UNKNOWN_CHANNEL, Tables
 from cohortlens.operators.cohorts import cohort_contracts
 from cohortlens.operators.followup import followup_pairs
-from cohortlens.operators.tickets import current_tickets, eligible_tickets
+from cohortlens.operators.tickets import eligible_tickets
 from cohortlens.sources.lake import TicketState, VersionedTable
 
 PAIRS_SCHEMA = T.StructType([
@@ -129,24 +129,28 @@ def apply_batch(batch: DataFrame, batch_id: int, t: Tables, sinks: FollowupSinks
     """Applies one micro-batch of ticket rows to every sink table as version ``batch_id``."""
     v = int(batch_id)
     cohort = history_cohort(t)
-    prev_state = sinks.state.read(before=v)
-    changed = current_tickets(batch.select(*SCHEMAS["tickets"].fieldNames()))
-    sinks.state.upsert(changed, v, note="stream")
+    first = sinks.pairs.last_commit(before=v) is None
+    prev_state, prev_pairs = sinks.state.read(before=v), sinks.pairs.read(before=v)
+    sinks.state.upsert(batch, v, note="stream")
     new_state = sinks.state.read(before=v + 1)
+    touched = batch.select("ticket_id")
 
-    touched = changed.select("ticket_id").distinct()
-    prev_pairs = sinks.pairs.read(before=v)
-    fresh = _pairs_of(new_state.join(touched, "ticket_id", "left_semi"), t, cohort)
-    new_pairs = (prev_pairs.join(touched, "ticket_id", "left_anti").unionByName(fresh)
-                 .persist())
+    def of_touched(rows: DataFrame) -> DataFrame:
+        return rows.join(touched, "ticket_id", "left_semi")
+
+    # Everything in the tables is from the first batch, so nothing has to be looked up for it.
+    if first:
+        new_pairs = _pairs_of(new_state, t, cohort)
+    else:
+        new_pairs = prev_pairs.join(touched, "ticket_id", "left_anti").unionByName(
+            _pairs_of(of_touched(new_state), t, cohort))
     sinks.pairs.write(new_pairs, v, note="stream")
+    new_pairs = sinks.pairs.read(before=v + 1)
 
-    dates = (prev_pairs.join(touched, "ticket_id", "left_semi").select("activation_date")
-             .unionByName(fresh.select("activation_date")).distinct())
-    first = sinks.counts.last_commit(before=v) is None
     if first:
         counts = _contact_counts(cohort, new_pairs)
     else:
+        dates = of_touched(prev_pairs).unionByName(of_touched(new_pairs)).select("activation_date").distinct()
         recount = _contact_counts(cohort.join(dates, "activation_date", "left_semi"),
                                   new_pairs.join(dates, "activation_date", "left_semi"))
         counts = (sinks.counts.read(before=v).join(dates, "activation_date", "left_anti")
@@ -155,19 +159,17 @@ def apply_batch(batch: DataFrame, batch_id: int, t: Tables, sinks: FollowupSinks
 
     sinks.channels.write(channel_mix_of(new_pairs, t.channels), v, note="stream")
 
-    days = (prev_state.join(touched, "ticket_id", "left_semi")
-            .unionByName(new_state.join(touched, "ticket_id", "left_semi"))
-            .select(F.to_date("created_at").alias("created_date")).distinct())
-    if sinks.intake.last_commit(before=v) is None:
+    if first:
         intake = daily_intake_of(new_state, t.subjects)
     else:
+        days = (of_touched(prev_state).unionByName(of_touched(new_state))
+                .select(F.to_date("created_at").alias("created_date")).distinct())
         recount = daily_intake_of(
             new_state.join(days.withColumnRenamed("created_date", "_d"),
                            F.to_date("created_at") == F.col("_d"), "left_semi"), t.subjects)
         intake = (sinks.intake.read(before=v).join(days, "created_date", "left_anti")
                   .unionByName(recount))
     sinks.intake.write(intake, v, note="stream")
-    new_pairs.unpersist()
 
 
 def ticket_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
