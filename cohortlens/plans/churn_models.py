@@ -32,6 +32,7 @@ from cohortlens.operators.cohorts import churn_cohort, churned, cohort_contracts
 from cohortlens.operators.followup import followup_pairs
 from cohortlens.operators.installers import latest_installer
 from cohortlens.plans.common import eligible, folded_neighborhood
+from cohortlens.sources.lake import checkpoint_dir
 
 TRAIN_GAP_DAYS = 120
 HASHED_FEATURES = 1 << 14
@@ -86,7 +87,9 @@ def churn_propensity_scores(t: Tables, as_of, window_days) -> DataFrame:
     """
     d, w = as_date(as_of), normalize_window(window_days)
     labelled = churn_cohort(t.contracts, t.customers, t.work_orders, matured_history(d))
-    feats = contract_features(t, labelled).withColumn("label", churned().cast("double"))
+    checkpoint_dir(t.contracts.sparkSession)  # makes sure a checkpoint folder is set
+    # Training reads its rows several times, and each time would match all contracts and tickets anew.
+    feats = contract_features(t, labelled).withColumn("label", churned().cast("double")).checkpoint()
     cut = d - dt.timedelta(days=TRAIN_GAP_DAYS)
     train = feats.where(F.col("activation_date") < F.lit(cut))
     holdout = feats.where((F.col("activation_date") > F.lit(cut))

@@ -231,3 +231,16 @@ def test_backfill_equals_day_by_day_reports(spark, small):
         have = dict(got[day])
         del have["as_of"]
         assert have == want, day
+
+
+def test_churn_model_trains_on_stored_features(medium, monkeypatch, capsys):
+    fit = churn_models.Pipeline.fit
+
+    def shown(self, rows, *args):
+        rows.explain()
+        return fit(self, rows, *args)
+
+    monkeypatch.setattr(churn_models.Pipeline, "fit", shown)
+    churn_models.churn_propensity_scores(medium, AS_OF, 90)
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "Join" not in plan
