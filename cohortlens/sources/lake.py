@@ -228,15 +228,19 @@ def read_landed(spark: SparkSession, root: str) -> Tables:
 
 
 def changed_rows(tickets: DataFrame, since: dt.datetime | None) -> DataFrame:
-    """Distinct ticket rows changed after the high-water mark ``since`` (all when None).
+    """Distinct ticket rows changed after the high-water mark ``since`` (all when None)."""
+    return _rows_since(tickets, since).distinct()
+
+
+def _rows_since(tickets: DataFrame, since: dt.datetime | None) -> DataFrame:
+    """Ticket rows changed after ``since``, repeats included.
 
     A row's change time is the later of its creation and its last update.
     """
-    rows = tickets.distinct()
     if since is None:
-        return rows
+        return tickets
     s = F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz")
-    return rows.where(F.greatest("created_at", "updated_at") > s)  # greatest skips NULL
+    return tickets.where(F.greatest("created_at", "updated_at") > s)  # greatest skips NULL
 
 
 def pull_ticket_changes(spark: SparkSession, tickets: DataFrame, state: TicketState,
@@ -250,8 +254,8 @@ def pull_ticket_changes(spark: SparkSession, tickets: DataFrame, state: TicketSt
     """
     if use_recorded_mark:
         since = state.high_water_mark()
-    rows = changed_rows(tickets, since)
+    rows = _rows_since(tickets, since)  # neither the mark nor the merge minds repeats
     mark = rows.agg(F.max(F.greatest("updated_at", "created_at")).alias("m")).first().m
     new_mark = mark if mark is not None else since
     state.upsert(rows, high_water_mark=new_mark, note="change extract")
-    return rows, new_mark
+    return changed_rows(tickets, since), new_mark

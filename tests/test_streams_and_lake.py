@@ -272,3 +272,13 @@ def test_a_first_upsert_merges_its_rows_once(spark, tmp_path):
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, 7), (12, 3)]
     table.upsert(spark.createDataFrame([(1, 6), (13, 1)], rows.schema))
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, 7), (12, 3), (13, 1)]
+
+
+def test_changes_reach_the_ticket_state_without_a_shuffle_of_their_own(spark, small, capsys):
+    class Shown:
+        def upsert(self, rows, **commit):
+            rows.explain()
+
+    pull_ticket_changes(spark, small.tickets, Shown())
+    plan = capsys.readouterr().out
+    assert "Scan" in plan and "Exchange" not in plan
