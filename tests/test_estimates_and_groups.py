@@ -16,7 +16,7 @@ from cohortlens.model import SCHEMAS, Tables, as_date, matured_history
 from cohortlens.operators.cohorts import churned
 from cohortlens.operators.households import connected_households
 from cohortlens.plans import churn_models, churn_reports, history_reports
-from cohortlens.plans.audit_reports import ticket_version_audit
+from cohortlens.plans.audit_reports import ticket_quarantine_split, ticket_version_audit
 from cohortlens.plans.churn_reports import churn_rollup
 from cohortlens.plans.cohort_reports import uncontacted_contracts
 from cohortlens.plans.common import eligible
@@ -244,3 +244,8 @@ def test_churn_model_trains_on_stored_features(medium, monkeypatch, capsys):
     churn_models.churn_propensity_scores(medium, AS_OF, 90)
     plan = capsys.readouterr().out
     assert "Physical Plan" in plan and "Join" not in plan
+
+
+def test_tickets_meet_only_unknown_customers_in_the_quarantine(medium, capsys):
+    ticket_quarantine_split(medium).explain()
+    assert "LeftAnti" in capsys.readouterr().out
