@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import math
 import tempfile
 from collections.abc import Callable, Collection, Sequence
 
@@ -25,6 +26,7 @@ from cohortlens.operators.tickets import current_tickets
 
 LAKE_CONF = "cohortlens.lake.dir"
 IDS_PER_BUCKET = 2_000_000
+IDS_PER_TASK = 500_000  # of an upsert, so that its memory doesn't grow with the table
 
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
@@ -137,6 +139,7 @@ class BucketedTable(VersionedTable):
                  merge: Callable[[DataFrame], DataFrame], ids_per_bucket: int = IDS_PER_BUCKET):
         super().__init__(spark, path, schema)
         self.key, self.sort_by, self.merge = key, sort_by, merge
+        self.ids_per_bucket = ids_per_bucket
         self.bucket = F.floor(F.col(key) / ids_per_bucket).cast("long")
 
     def _newest(self, before: int | None = None) -> dict[int, int]:
@@ -171,11 +174,12 @@ class BucketedTable(VersionedTable):
         changes = changes.select(*self.schema.names)
         buckets = self._changed_buckets(changes, v)
         if buckets:
-            # Merged once, together with what the table holds: every merge is a shuffle of whole rows.
-            rows = self.merge(self.read(v, buckets).unionByName(changes.where(self.bucket.isin(*buckets))))
+            # Dealt by ranges of ids, rows are shuffled once: both the merge and the buckets need no other order.
+            tasks = math.ceil(len(buckets) * self.ids_per_bucket / IDS_PER_TASK)
+            rows = (self.read(v, buckets).unionByName(changes.where(self.bucket.isin(*buckets)))
+                    .repartitionByRange(tasks, self.key))
             # Sorted within a bucket, so that reads bounded by that column skip row groups.
-            (rows.withColumn("bucket", self.bucket).repartitionByRange("bucket", self.sort_by)
-             .sortWithinPartitions("bucket", self.sort_by)
+            (self.merge(rows).withColumn("bucket", self.bucket).sortWithinPartitions("bucket", self.sort_by)
              .write.mode("overwrite").partitionBy("bucket").parquet(self._version_path(v)))
         if high_water_mark is None:  # an upsert without a mark keeps the one before
             last = self.last_commit(before=v)

@@ -76,17 +76,18 @@ def apply_log_batch(batch: DataFrame, batch_id: int, sinks: OverdueSinks) -> Non
     """Merge one micro-batch of log rows and write the alerts that it changes."""
     v, clocks = int(batch_id), sinks.clocks
     closing = F.when(F.col("status").isin(*CLOSING), F.col("changed_at"))
-    changes = earliest(batch.select("ticket_id", F.col("changed_at").alias("opened_at"), closing.alias("closed_at")))
+    changes = batch.select("ticket_id", F.col("changed_at").alias("opened_at"), closing.alias("closed_at"))
     seen = clocks.high_water_mark(before=v)
     latest = max((x for x in (seen, batch.agg(F.max("changed_at")).first()[0]) if x is not None), default=None)
     clocks.upsert(changes, v, latest, note="stream")
 
-    # Only tickets of this batch and those whose due time the clock has just passed can change.
     after, before = sinks.overdue(before=v + 1), sinks.overdue(before=v)
-    concerned = changes.select("ticket_id")
-    if seen is not None:
-        passed = after.where(F.col("due_at") >= F.lit(seen.isoformat(sep=" ")).cast("timestamp_ntz"))
-        concerned = concerned.unionByName(passed.select("ticket_id")).distinct()
+    if seen is None:  # no row came before, so every alert is new
+        sinks.alerts.write(after.withColumn("event", F.lit("raised")), v, latest, note="stream")
+        return
+    # Only tickets of this batch and those whose due time the clock has just passed can change.
+    passed = after.where(F.col("due_at") >= F.lit(seen.isoformat(sep=" ")).cast("timestamp_ntz"))
+    concerned = changes.select("ticket_id").unionByName(passed.select("ticket_id")).distinct()
     now, was = (x.join(concerned, "ticket_id", "left_semi").select("ticket_id", F.struct(*OVERDUE_COLUMNS[1:]).alias(name))
                 for x, name in ((after, "now"), (before, "was")))
     event = (F.when(F.col("was").isNull(), "raised").when(F.col("now").isNull(), "withdrawn").otherwise("corrected"))

@@ -18,6 +18,7 @@ from cohortlens.operators.tickets import current_tickets
 from cohortlens.plans import cohort_reports, pipeline_jobs
 from cohortlens.plans.anonymous import anonymous_contracts
 from cohortlens.plans.history_reports import followup_history_rows
+from cohortlens.sources import lake
 from cohortlens.sources.lake import TicketState
 from cohortlens.sources.tables import id_range_query, read_tables
 from cohortlens.streaming.overdue_stream import OverdueSinks, apply_log_batch, run_overdue_stream, status_log_stream
@@ -144,3 +145,13 @@ def test_stream_tables_follow_changed_contracts(spark, small, scratch_dir):
         F.count("*"), F.count_if("contacted"), F.sum("ticket_count"))
     assert rows_of(counts) == rows_of(history)
     assert counts.agg(F.sum("contracts")).first()[0] == 2 * first
+
+
+def test_tasks_that_keep_ticket_clocks_hold_a_bounded_range_of_ids(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(lake, "IDS_PER_TASK", 100)
+    sinks = OverdueSinks.at(spark, scratch_dir, ids_per_bucket=1000)
+    log = changes(*[(i, i * 7 % 1000, i % 50, "T") for i in range(2000)])
+    apply_log_batch(spark.createDataFrame(log, DETAIL_SCHEMAS["ticket_status_log"]), 0, sinks)
+    spans = (sinks.clocks.read().groupBy(F.input_file_name())
+             .agg((F.max("ticket_id") - F.min("ticket_id")).alias("ids")).collect())
+    assert len(spans) > 5 and max(r.ids for r in spans) < 300
