@@ -136,28 +136,26 @@ def refresh_followup_history(spark: SparkSession, t: Tables, path: str,
     subjects' texts needs. The first run builds every month.
     """
     rows = followup_history_rows(t)
+    if state.last_commit() is None:
+        write_partitioned(rows, path, ["activation_month"], whole_table=True)
+        state.upsert(t.tickets, note="history refresh")
+        return _stored_history(spark, path, rows.schema)
     stored = _stored_history(spark, path, rows.schema)
     cols = ["contract_id", "customer_id", "activation_date", "activation_month", "kind",
             "cancel_date", "neighborhood"]
     before, now = stored.select(*cols), rows.select(*cols)
     touched = now.exceptAll(before).unionByName(before.exceptAll(now)).select("activation_month")
-    if state.last_commit() is not None:
-        old, new = (x.select(*SCHEMAS["tickets"].fieldNames())
-                    for x in (state.read(), state.merged(t.tickets)))
-        days = (new.exceptAll(old).unionByName(old.exceptAll(new))
-                .select(F.col("customer_id").alias("_customer"),
-                        F.to_date("created_at").alias("_created")).distinct())
-        reached = ((F.col("customer_id") == F.col("_customer"))
-                   & F.col("_created").between(
-                       F.col("activation_date"),
-                       F.date_add("activation_date", FOLLOWUP_DAYS - 1)))
-        touched = touched.unionByName(now.join(days, reached, "left_semi")
-                                      .select("activation_month"))
+    old, new = (x.select(*SCHEMAS["tickets"].fieldNames()) for x in (state.read(), state.merged(t.tickets)))
+    days = (new.exceptAll(old).unionByName(old.exceptAll(new))
+            .select(F.col("customer_id").alias("_customer"), F.to_date("created_at").alias("_created")).distinct())
+    reached = ((F.col("customer_id") == F.col("_customer"))
+               & F.col("_created").between(F.col("activation_date"), F.date_add("activation_date", FOLLOWUP_DAYS - 1)))
+    touched = touched.unionByName(now.join(days, reached, "left_semi").select("activation_month"))
     months = [r.activation_month for r in touched.distinct().collect()]
     # A month without contracts has no rows that could replace its old ones.
     emptied = before.select("activation_month").distinct().join(
         now.select("activation_month").distinct(), "activation_month", "left_anti")
-    rebuild = state.last_commit() is None or emptied.limit(1).count() > 0
+    rebuild = emptied.limit(1).count() > 0
     if months or rebuild:
         merged = t.replace(tickets=state.merged(t.tickets), tickets_current=True)
         write_partitioned(followup_history_rows(merged, None if rebuild else months), path,

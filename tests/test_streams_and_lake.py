@@ -13,6 +13,7 @@ from cohortlens.operators.tickets import current_tickets
 from cohortlens.plans import jobs, pipeline_jobs
 from cohortlens.plans.common import cohort_frames
 from cohortlens.plans.history_reports import followup_history_rows
+from cohortlens.sources import lake
 from cohortlens.sources.lake import (
     BucketedTable,
     TicketState,
@@ -282,3 +283,23 @@ def test_changes_reach_the_ticket_state_without_a_shuffle_of_their_own(spark, sm
     pull_ticket_changes(spark, small.tickets, Shown())
     plan = capsys.readouterr().out
     assert "Scan" in plan and "Exchange" not in plan
+
+
+def test_each_task_of_an_upsert_holds_its_own_range_of_ids(spark, small, scratch_dir, monkeypatch):
+    monkeypatch.setattr(lake, "IDS_PER_TASK", 500)
+    state = TicketState(spark, scratch_dir, ids_per_bucket=5000)
+    state.upsert(small.tickets)
+    assert same(state.read(), current_tickets(small.tickets))
+    files = state.read().groupBy(F.input_file_name().alias("file")).agg(F.min("ticket_id").alias("low"), F.max("ticket_id").alias("high"))
+    ranges = sorted((r.low, r.high) for r in files.collect())
+    assert len(ranges) > 2 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_a_first_history_build_leaves_unused_ticket_columns_alone(spark, small, scratch_dir, monkeypatch):
+    def merged(*_):
+        raise AssertionError("all columns of the tickets are merged")
+
+    monkeypatch.setattr(TicketState, "merged", merged)
+    got = pipeline_jobs.refresh_followup_history(
+        spark, small, os.path.join(scratch_dir, "history"), TicketState(spark, os.path.join(scratch_dir, "state")))
+    assert same(got, followup_history_rows(small))
