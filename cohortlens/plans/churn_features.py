@@ -9,6 +9,7 @@ nor a long history repeats single tickets.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from cohortlens.sources.lake import VersionedTable
 from cohortlens.sources.writers import write_partitioned
 
 HORIZON_DAYS = 30
+CONTRACTS_PER_TASK = 150_000  # each has a row for every month
 COUNTS = ["tickets", "tickets_30d", "open_tickets", "repairs"]
 CONTRACT_COLUMNS = ["contract_id", "customer_id", "activation_date", "cancel_date"]
 FEATURE_COLUMNS = ["contract_id", "snapshot_date", "age_days", "tickets", "tickets_30d", "open_tickets",
@@ -71,9 +73,11 @@ def support_changes(t: Tables, log: DataFrame) -> DataFrame:
             .agg(*[F.sum(c).alias(c) for c in COUNTS]))
 
 
-def features_of(contracts: DataFrame, changes: DataFrame, as_of: dt.date, since: dt.date | None = None) -> DataFrame:
+def features_of(contracts: DataFrame, changes: DataFrame, as_of: dt.date, since: dt.date | None = None,
+                tasks: int | None = None) -> DataFrame:
     """One row per contract and snapshot: every first of a month after activation, up to 30 days before
     ``as_of`` and up to the cancellation. ``since`` leaves out earlier snapshots.
+    ``tasks`` is the number of tasks that share the contracts; by default Spark decides.
 
     Only tickets and repairs from the activation day on count, and nothing that happened on the snapshot's
     day or later. ``days_since_ticket`` is NULL before the first ticket.
@@ -81,19 +85,27 @@ def features_of(contracts: DataFrame, changes: DataFrame, as_of: dt.date, since:
     last = F.lit(as_of - dt.timedelta(days=HORIZON_DAYS))
     span = ["customer_id", "activation_date"]
     spans = contracts.select(*span).distinct()
-    known = (spans.join(changes, "customer_id").where(F.col("day") >= F.col("activation_date"))
-             .groupBy(*span, "snapshot_date")
-             .agg(*[F.sum(c).alias(c) for c in COUNTS], F.max(F.when(F.col("tickets") > 0, F.col("day"))).alias("latest")))
+    known = (spans.join(changes, "customer_id")
+             .where((F.col("day") >= F.col("activation_date")) & (F.col("snapshot_date") <= last))
+             .select(*span, "snapshot_date", *COUNTS, F.when(F.col("tickets") > 0, F.col("day")).alias("latest")))
     first = next_month("activation_date")
-    grid = spans.where(first <= last).select(*span, F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("snapshot_date"))
+    start = spans.where(first <= last).select(*span, first.alias("snapshot_date"), *[F.lit(0).cast("long").alias(c) for c in COUNTS],
+                                              F.lit(None).cast("date").alias("latest"))
+    # Figures only change at some snapshots. They meet the contracts as such and are repeated for the months
+    # until the next change afterwards, so that no month has to be shuffled.
     so_far = Window.partitionBy(*span).orderBy("snapshot_date")
-    figures = grid.join(known, [*span, "snapshot_date"], "left").select(
-        *span, "snapshot_date", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in COUNTS],
-        F.max("latest").over(so_far).alias("latest"))
+    following = F.lead("snapshot_date").over(so_far)
+    dealt = (lambda rows: rows.repartition(tasks, *span)) if tasks else (lambda rows: rows)
+    steps = (dealt(start.unionByName(known)).groupBy(*span, "snapshot_date")
+             .agg(*[F.sum(c).alias(c) for c in COUNTS], F.max("latest").alias("latest"))
+             .select(*span, F.col("snapshot_date").alias("_from"), F.coalesce(F.add_months(following, -1), last).alias("_to"),
+                     *[F.sum(c).over(so_far).alias(c) for c in COUNTS], F.max("latest").over(so_far).alias("latest")))
+    months = F.explode(F.sequence("_from", "_to", F.expr("interval 1 month")))
+    rows = (dealt(contracts).join(steps, span).withColumn("snapshot_date", months)
+            .where(~churned() | (F.col("snapshot_date") <= F.col("cancel_date"))))
     if since is not None:
-        figures = figures.where(F.col("snapshot_date") >= F.lit(since))
+        rows = rows.where(F.col("snapshot_date") >= F.lit(since))
     days = lambda later, earlier: F.datediff(later, earlier).cast("long")
-    rows = contracts.join(figures, span).where(~churned() | (F.col("snapshot_date") <= F.col("cancel_date")))
     return rows.select(
         "contract_id", "snapshot_date", days("snapshot_date", "activation_date").alias("age_days"),
         "tickets", "tickets_30d", "open_tickets", days("snapshot_date", "latest").alias("days_since_ticket"), "repairs",
@@ -151,12 +163,13 @@ def refresh_churn_features(spark: SparkSession, t: Tables, log: DataFrame, as_of
         unseen = runs.read().first().last_day + dt.timedelta(days=1)
         changed = _first_changed(_differing(old_contracts, contracts), _differing(old_changes, changes))
         since = min(unseen, changed or unseen)
-    rows = features_of(contracts, changes, d, since)
+    tasks = max(1, math.ceil(contracts.count() / CONTRACTS_PER_TASK))
+    rows = features_of(contracts, changes, d, since, tasks)
     if since is not None:
         stored = spark.read.schema(rows.schema).parquet(path).where(F.col("snapshot_date") >= F.lit(since))
         # A snapshot that lost all its rows has none that could replace them.
         if stored.select("snapshot_date").distinct().join(rows, "snapshot_date", "left_anti").limit(1).count():
-            rows, since = features_of(contracts, changes, d), None
+            rows, since = features_of(contracts, changes, d, tasks=tasks), None
     write_partitioned(rows, path, ["snapshot_date"], whole_table=since is None)
     runs.write(spark.createDataFrame([(last_day,)], runs.schema), version)
     return spark.read.schema(rows.schema).parquet(path).select(*FEATURE_COLUMNS)

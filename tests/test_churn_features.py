@@ -70,3 +70,10 @@ def test_no_rows_without_contracts(spark, scratch_dir):
     log = spark.createDataFrame([], DETAIL_SCHEMAS["ticket_status_log"])
     for _ in range(2):
         assert refresh_churn_features(spark, empty_tables(spark), log, AS_OF, scratch_dir).count() == 0
+
+
+def test_months_are_not_shuffled_one_by_one(spark, capsys):
+    t = edge_tables(spark, contracts=contracts(OLD), tickets=tickets(SEEN))
+    churn_feature_table(t, status_log(spark, (1, 50, "2024-11-30 23:59:59", "T")), AS_OF).explain()
+    above = capsys.readouterr().out.split("sequence(", 1)[0]
+    assert "Generate explode" in above and "Exchange" not in above  # plans begin with the last step
