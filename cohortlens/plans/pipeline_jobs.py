@@ -9,6 +9,7 @@ appended twice.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +22,12 @@ from cohortlens.model import (
     SCHEMAS,
     WINDOWS,
     Period,
+    StoredFollowup,
     Tables,
     current_period,
+    normalize_window,
     previous_period,
+    trend_period,
 )
 from cohortlens.operators.cohorts import activation_in
 from cohortlens.operators.followup import contract_rollup
@@ -228,13 +232,31 @@ DONE_SCHEMA = T.StructType([T.StructField("report", T.StringType()),
                             T.StructField("row_count", T.LongType())])
 
 
+def stored_followup(spark: SparkSession, t: Tables, period: Period, root: str, write: bool = True
+                    ) -> StoredFollowup:
+    """The follow-up pairs and contract rollup of ``period``, written under ``root`` and read again.
+
+    Without ``write`` they are those that were written before.
+    """
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        path = f"{root}/followup/{name}"
+        if write:
+            rows.write.mode("overwrite").parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    frames = cohort_frames(t, period)
+    pairs = kept(frames.pairs, "pairs")
+    return StoredFollowup(period, pairs, kept(contract_rollup(frames.cohort, pairs), "contracts"))
+
+
 def daily_refresh(spark: SparkSession, t: Tables, root: str, as_of: dt.date, window_days: int,
                   stop_after: int | None = None) -> DataFrame:
     """Nightly run: land, merge tickets, rebuild and publish every report for one date.
 
     Completion is recorded per report (one JSON line each) in the run's folder; a restarted
     run skips the reports already recorded and produces the same outputs. ``stop_after`` ends
-    the run after that many newly finished reports, to rehearse a stop.
+    the run after that many newly finished reports, to rehearse a stop. Contracts are matched with
+    tickets once, for all activation dates that the reports on the cohort look at.
     """
     run = f"{root}/refresh/as_of={as_of.isoformat()}/window_days={window_days}"
     done_path = f"{run}/_done"
@@ -264,8 +286,15 @@ def daily_refresh(spark: SparkSession, t: Tables, root: str, as_of: dt.date, win
 
     steps.append(("ticket_current_state", merge))
 
+    @functools.cache
     def landed_tables() -> Tables:
-        return read_landed(spark, lake).replace(tickets=state.read(), tickets_current=True)
+        landed = read_landed(spark, lake).replace(tickets=state.read(), tickets_current=True)
+        starts = (previous_period(as_of, normalize_window(window_days)).start, trend_period(as_of, window_days).start)
+        stored = "followup" in done
+        followup = stored_followup(spark, landed, Period(min(starts), as_of), lake, write=not stored)
+        if not stored:
+            record("followup", followup.pairs.count())
+        return landed.replace(followup=followup)
 
     def report(fn):
         return lambda: fn(landed_tables())

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.model import SCHEMAS, TABLE_NAMES
 from cohortlens.operators.tickets import current_tickets
-from cohortlens.plans import jobs, pipeline_jobs
+from cohortlens.operators.followup import followup_pairs
+from cohortlens.plans import cohort_reports, common, jobs, pipeline_jobs
 from cohortlens.plans.common import cohort_frames
 from cohortlens.plans.history_reports import followup_history_rows
 from cohortlens.sources import lake
@@ -185,6 +186,24 @@ def test_daily_refresh_resumes_without_redoing(spark, small, scratch_dir):
     assert same(resumed, straight)
 
 
+def test_daily_refresh_matches_contracts_with_tickets_once(spark, small, scratch_dir, monkeypatch):
+    as_of, matched = dt.date(2025, 12, 31), []
+
+    def noted(*args, **kwargs):
+        matched.append(args)
+        return followup_pairs(*args, **kwargs)
+
+    with monkeypatch.context() as m:
+        m.setattr(common, "followup_pairs", noted)
+        pipeline_jobs.daily_refresh(spark, small, scratch_dir, as_of, 90)
+    assert len(matched) == 2  # for the cohort reports and for churn, which has a cohort of its own
+    run = os.path.join(scratch_dir, "refresh", "as_of=2025-12-31", "window_days=90")
+    for report in (cohort_reports.kpi_summary, cohort_reports.weekly_contact_trend, cohort_reports.channel_mix,
+                   cohort_reports.uncontacted_contracts):
+        want = report(small, as_of, 90)
+        assert same(spark.read.schema(want.schema).json(os.path.join(run, report.__name__)), want)
+
+
 def test_land_tables_counts_and_rerun(spark, small, scratch_dir):
     first = land_tables(spark, small, scratch_dir)
     second = land_tables(spark, small, scratch_dir)
